@@ -99,5 +99,10 @@ def overlap_passes(n: Column, overlap: Column, boundary: str = "float") -> Colum
 
 
 def utc_day(ts: Column) -> Column:
-    """UTC calendar date of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+    """Calendar date of a post time.
+
+    Post times are stored as UTC wall-clock values without a zone
+    (``timestamp_ntz``), so the date is taken as is, independent of the
+    session time zone.
+    """
+    return F.to_date(ts.cast("timestamp_ntz"))

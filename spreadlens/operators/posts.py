@@ -99,3 +99,24 @@ def user_name_collisions(tweets: DataFrame) -> DataFrame:
         .where(F.size("raw_names") >= 2)
         .select("user", "raw_names", F.col("accounts").cast("long"), F.col("tweets").cast("long"))
     )
+
+
+_USER = """regexp_replace(Tweet."user".screenName, '[^a-zA-Z0-9]', '', 'g')"""
+_AUTHORED = """FROM tweets WHERE Tweet."user" IS NOT NULL AND Tweet."user".screenName IS NOT NULL
+AND type_page IS NOT NULL"""
+
+# Reference SQL (DuckDB dialect) over a ``tweets`` view.
+ENTITY_OCCURRENCES_SQL = f"""
+SELECT id_tweet, "user", 'hashtag' AS kind, lower(h) AS entity FROM (
+  SELECT id_tweet, {_USER} AS "user", unnest(Tweet.hashtagEntities).text AS h {_AUTHORED})
+WHERE h IS NOT NULL
+UNION ALL
+SELECT id_tweet, "user", 'mention', regexp_replace(m, '[^a-zA-Z0-9]', '', 'g') FROM (
+  SELECT id_tweet, {_USER} AS "user", unnest(Tweet.userMentionEntities).screenName AS m {_AUTHORED})
+WHERE m IS NOT NULL
+"""
+USER_NAME_COLLISIONS_SQL = f"""
+SELECT {_USER} AS "user", list_sort(list(DISTINCT Tweet."user".screenName)) AS raw_names,
+       count(DISTINCT Tweet."user".id)::BIGINT AS accounts, count(*)::BIGINT AS tweets
+{_AUTHORED} GROUP BY 1 HAVING count(DISTINCT Tweet."user".screenName) >= 2
+"""

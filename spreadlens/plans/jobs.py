@@ -10,7 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spreadlens.operators import groups as grp
 from spreadlens.operators import polarity as pol
+from spreadlens.operators import posts
+from spreadlens.operators import reuse
+from spreadlens.operators import source_types as st
+from spreadlens.operators import vocabulary as voc
+from spreadlens.operators.posts import HASHTAG, MENTION
 from spreadlens.sources import read_tweets, table_path
 
 
@@ -52,3 +58,127 @@ def likely_source_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_source_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return pol.cross_source_users(tweets_of(spark, data_dir))
+
+
+# --- vocabularies ----------------------------------------------------------
+
+def distinct_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return voc.distinct_hashtags(tweets_of(spark, data_dir))
+
+
+def distinct_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return voc.distinct_mentions(tweets_of(spark, data_dir))
+
+
+def hashtag_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return voc.hashtag_count(tweets_of(spark, data_dir))
+
+
+def mention_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return voc.mention_count(tweets_of(spark, data_dir))
+
+
+def approx_hashtag_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return voc.approx_hashtag_count(tweets_of(spark, data_dir))
+
+
+def approx_mention_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return voc.approx_mention_count(tweets_of(spark, data_dir))
+
+
+def vocabulary_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return voc.vocabulary(tweets_of(spark, data_dir))
+
+
+# --- source types ----------------------------------------------------------
+
+def source_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    return st.source_audience(tweets_of(spark, data_dir))
+
+
+def source_audience_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    return st.source_audience_members(tweets_of(spark, data_dir))
+
+
+def tweets_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    return st.tweets_per_source(tweets_of(spark, data_dir))
+
+
+def users_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    return st.users_per_source(tweets_of(spark, data_dir))
+
+
+def source_counts_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return st.source_counts(tweets_of(spark, data_dir))
+
+
+def approx_users_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    return st.approx_users_per_source(tweets_of(spark, data_dir))
+
+
+def tweets_per_source_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return st.tweets_per_source_daily(tweets_of(spark, data_dir))
+
+
+# --- entities, groups and reuse ---------------------------------------------
+
+def entity_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
+    return posts.entity_occurrences(tweets_of(spark, data_dir))
+
+
+def user_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return posts.user_name_collisions(tweets_of(spark, data_dir))
+
+
+def hashtag_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return grp.hashtag_groups(tweets_of(spark, data_dir))
+
+
+def mention_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return grp.mention_groups(tweets_of(spark, data_dir))
+
+
+def hashtag_group_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    return grp.hashtag_group_members(tweets_of(spark, data_dir))
+
+
+def mention_group_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    return grp.mention_group_members(tweets_of(spark, data_dir))
+
+
+def approx_users_per_hashtag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return grp.approx_users_per_hashtag(tweets_of(spark, data_dir))
+
+
+def hashtag_leaning(spark: SparkSession, data_dir: str) -> DataFrame:
+    tweets = tweets_of(spark, data_dir)
+    return grp.group_leaning(grp.hashtag_group_members(tweets),
+                             pol.user_signs(pol.user_polarity(tweets)), HASHTAG)
+
+
+def mention_leaning(spark: SparkSession, data_dir: str) -> DataFrame:
+    tweets = tweets_of(spark, data_dir)
+    return grp.group_leaning(grp.mention_group_members(tweets),
+                             pol.user_signs(pol.user_polarity(tweets)), MENTION)
+
+
+def reuse_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reuse.reuse_profile(tweets_of(spark, data_dir))
+
+
+def hashtag_reusers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reuse.hashtag_reusers(reuse.reuse_profile(tweets_of(spark, data_dir)))
+
+
+def mention_reusers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reuse.mention_reusers(reuse.reuse_profile(tweets_of(spark, data_dir)))
+
+
+def suspected_bot_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reuse.suspected_bot_counts(reuse.reuse_profile(tweets_of(spark, data_dir)))
+
+
+def suspected_bot_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    tweets = tweets_of(spark, data_dir)
+    return reuse.suspected_bot_polarity(reuse.reuse_profile(tweets),
+                                        pol.user_signs(pol.user_polarity(tweets)))

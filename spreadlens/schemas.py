@@ -34,18 +34,18 @@ TWEET = T.StructType([
     T.StructField("user", USER),
 ])
 
-#: One stored post.
+#: One stored post.  Times are UTC wall-clock values (``timestamp_ntz``).
 TWEETS = T.StructType([
     T.StructField("id_tweet", T.LongType()),
-    T.StructField("postDate", T.TimestampType()),
-    T.StructField("tweetDate", T.TimestampType()),
+    T.StructField("postDate", T.TimestampNTZType()),
+    T.StructField("tweetDate", T.TimestampNTZType()),
     T.StructField("type_page", T.StringType()),
     T.StructField("url_tweet", T.StringType()),
     T.StructField("Tweet", TWEET),
 ])
 
 #: A re-fetched or new post from a later crawl.
-TWEET_UPDATES = T.StructType(TWEETS.fields + [T.StructField("crawlDate", T.TimestampType())])
+TWEET_UPDATES = T.StructType(TWEETS.fields + [T.StructField("crawlDate", T.TimestampNTZType())])
 
 FONTS = T.StructType([
     T.StructField("font", T.StringType()),
