@@ -131,3 +131,9 @@ def leaning_sql(members_sql: str, signs_sql: str, kind: str) -> str:
     FROM ({members_sql}) m LEFT JOIN ({signs_sql}) s ON s."user" = m."user"
     GROUP BY m.{kind}, m.size
     """
+
+
+from spreadlens.operators.polarity import USER_SIGNS_SQL
+
+HASHTAG_LEANING_SQL = leaning_sql(HASHTAG_GROUP_MEMBERS_SQL, USER_SIGNS_SQL, "hashtag")
+MENTION_LEANING_SQL = leaning_sql(MENTION_GROUP_MEMBERS_SQL, USER_SIGNS_SQL, "mention")

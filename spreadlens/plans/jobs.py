@@ -9,7 +9,11 @@ it back write under the session's shared checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from spreadlens.operators import communities as com
+from spreadlens.operators import components
+from spreadlens.operators import exports
 from spreadlens.operators import groups as grp
 from spreadlens.operators import polarity as pol
 from spreadlens.operators import posts
@@ -182,3 +186,105 @@ def suspected_bot_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
     tweets = tweets_of(spark, data_dir)
     return reuse.suspected_bot_polarity(reuse.reuse_profile(tweets),
                                         pol.user_signs(pol.user_polarity(tweets)))
+
+
+# --- overlap pairs and communities -------------------------------------------
+
+def _materialized(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and cut its lineage; a
+    stage read by several later joins is computed once."""
+    return df.checkpoint(eager=True)
+
+
+def _members(tweets: DataFrame, kind: str) -> DataFrame:
+    edges = grp.entity_edges(tweets, kind)
+    return _materialized(grp.members_from_edges(edges, kind))
+
+
+def _signs(tweets: DataFrame) -> DataFrame:
+    return _materialized(pol.user_signs(pol.user_polarity(tweets)))
+
+
+def _communities_of(tweets: DataFrame, kind: str, signs: DataFrame | None = None) -> DataFrame:
+    members = _members(tweets, kind)
+    pairs = _materialized(com.overlap_pairs(members, kind))
+    signs = signs if signs is not None else _signs(tweets)
+    return com.communities(com.eligible_members(members, kind), pairs, signs, kind)
+
+
+def _both_communities(tweets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    signs = _signs(tweets)
+    return (_materialized(_communities_of(tweets, HASHTAG, signs)),
+            _materialized(_communities_of(tweets, MENTION, signs)))
+
+
+def hashtag_overlap_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return com.overlap_pairs(_members(tweets_of(spark, data_dir), HASHTAG), HASHTAG)
+
+
+def hashtag_overlap_pairs_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return com.overlap_pairs(_members(tweets_of(spark, data_dir), HASHTAG), HASHTAG, boundary="exact")
+
+
+def mention_overlap_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return com.overlap_pairs(_members(tweets_of(spark, data_dir), MENTION), MENTION)
+
+
+def hashtag_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _communities_of(tweets_of(spark, data_dir), HASHTAG)
+
+
+def mention_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _communities_of(tweets_of(spark, data_dir), MENTION)
+
+
+def community_overlap_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return com.overlap_pair_rows(*_both_communities(tweets_of(spark, data_dir)))
+
+
+def merged_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return com.merged_communities(*_both_communities(tweets_of(spark, data_dir)))
+
+
+def top_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return com.top_communities(merged_communities(spark, data_dir))
+
+
+def community_bot_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    tweets = tweets_of(spark, data_dir)
+    merged = com.merged_communities(*_both_communities(tweets))
+    bots = reuse.suspected_bots(reuse.reuse_profile(tweets))
+    bots50 = bots.where((F.col("threshold") == 50) & (F.col("kind") == "either")).select("user")
+    return com.community_bot_share(merged, bots50)
+
+
+def hashtag_overlap_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    pairs = hashtag_overlap_pairs(spark, data_dir)
+    return components.connected_components(pairs, "anchor", "partner", HASHTAG)
+
+
+def mention_overlap_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    pairs = mention_overlap_pairs(spark, data_dir)
+    return components.connected_components(pairs, "anchor", "partner", MENTION)
+
+
+# --- chart exports -----------------------------------------------------------
+
+def hashtag_chart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exports.chart_rows(_communities_of(tweets_of(spark, data_dir), HASHTAG), HASHTAG)
+
+
+def hashtag_chart_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exports.chart_summary(_communities_of(tweets_of(spark, data_dir), HASHTAG), HASHTAG)
+
+
+def mention_chart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exports.chart_rows(_communities_of(tweets_of(spark, data_dir), MENTION), MENTION)
+
+
+def mention_chart_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exports.chart_summary(_communities_of(tweets_of(spark, data_dir), MENTION), MENTION)
+
+
+def community_chart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exports.community_chart_rows(merged_communities(spark, data_dir))
