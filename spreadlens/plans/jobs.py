@@ -21,7 +21,12 @@ from spreadlens.operators import reuse
 from spreadlens.operators import source_types as st
 from spreadlens.operators import vocabulary as voc
 from spreadlens.operators.posts import HASHTAG, MENTION
-from spreadlens.sources import read_tweets, table_path
+from spreadlens import schemas
+from spreadlens.operators import updates
+from spreadlens.plans.run_all import run_all
+from spreadlens.sources import (read_saved, read_table, read_tweets, save_table, scratch_path,
+                                table_path)
+from spreadlens.sources import documents
 
 
 def tweets_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -288,3 +293,66 @@ def mention_chart_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def community_chart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.community_chart_rows(merged_communities(spark, data_dir))
+
+
+# --- decoding, merging and saved-table reports --------------------------------
+
+def tweet_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return documents.tweet_rejects(read_table(spark, data_dir, "tweet_docs"))
+
+
+def normalize_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return documents.normalize_tweets(read_table(spark, data_dir, "tweet_docs"))
+
+
+def upsert_tweet_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    stored = tweets_of(spark, data_dir)
+    fresh = read_tweets(spark, table_path(data_dir, "tweet_updates"), schema=schemas.TWEET_UPDATES)
+    return updates.upsert_tweet_updates(stored, fresh)
+
+
+def user_polarity_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the later crawl, recompute polarity and replace the saved
+    polarity table; returns the table as saved."""
+    stored = updates.polarity_columns(tweets_of(spark, data_dir))
+    fresh = updates.polarity_columns(
+        read_tweets(spark, table_path(data_dir, "tweet_updates"), schema=schemas.TWEET_UPDATES))
+    polarity = pol.user_polarity(updates.upsert_tweet_updates(stored, fresh))
+    path = scratch_path(spark, "polarity")
+    save_table(polarity, path, mode="overwrite")
+    return read_saved(spark, path, schemas.POLARITY)
+
+
+def _saved(spark: SparkSession, df: DataFrame, label: str, schema) -> DataFrame:
+    path = scratch_path(spark, label)
+    save_table(df, path)
+    return read_saved(spark, path, schema)
+
+
+def polarity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three tier listings, read from a saved polarity table."""
+    saved = _saved(spark, pol.user_polarity(tweets_of(spark, data_dir)), "polarity", schemas.POLARITY)
+    return pol.polarity_tiers(saved)
+
+
+def suspected_bot_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of heavy reusers by kind and threshold, from a saved profile."""
+    saved = _saved(spark, reuse.reuse_profile(tweets_of(spark, data_dir)), "socialbot", schemas.SOCIALBOT)
+    return reuse.suspected_bot_report(saved)
+
+
+def chart_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the three community tables, then write the five chart files
+    from the saved tables; returns rows written per file."""
+    tweets = tweets_of(spark, data_dir)
+    hashtag_c, mention_c = _both_communities(tweets)
+    hashtag_c = _saved(spark, hashtag_c, "communitiesHashtag", schemas.COMMUNITIES_HASHTAG)
+    mention_c = _saved(spark, mention_c, "communitiesMention", schemas.COMMUNITIES_MENTION)
+    merged = _saved(spark, com.merged_communities(hashtag_c, mention_c), "communities", schemas.COMMUNITIES)
+    return exports.write_chart_exports(spark, hashtag_c, mention_c, merged, scratch_path(spark, "charts"))
+
+
+def analysis_run_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every analysis from posts to the eight tables and five chart files,
+    into a fresh folder under the shared checkpoint folder."""
+    return run_all(spark, tweets_of(spark, data_dir), scratch_path(spark, "analysis"))
