@@ -28,6 +28,12 @@ def user_polarity(tweets: DataFrame) -> DataFrame:
     misinformation; ``information`` its rounded complement.  An account whose
     follower count changed appears once per ratio.
     """
+    return polarity_from_counts(polarity_counts(tweets))
+
+
+def polarity_counts(tweets: DataFrame) -> DataFrame:
+    """``user, friends_followers, tweets, mis``: the additive state behind
+    :func:`user_polarity` (also maintained incrementally by the stream)."""
     user = F.col("Tweet.user")
     rows = (
         authored(tweets)
@@ -38,8 +44,12 @@ def user_polarity(tweets: DataFrame) -> DataFrame:
             is_misinformation(F.col("type_page")).alias("is_mis"),
         )
     )
-    counts = rows.groupBy("user", "friends_followers").agg(
+    return rows.groupBy("user", "friends_followers").agg(
         F.count(F.lit(1)).alias("tweets"), F.count_if("is_mis").alias("mis"))
+
+
+def polarity_from_counts(counts: DataFrame) -> DataFrame:
+    """Rounded shares from post counts per (user, ratio)."""
     mis = share_percent(F.col("mis"), F.col("tweets"))
     return counts.select(
         "user",

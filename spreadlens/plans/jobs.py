@@ -27,6 +27,8 @@ from spreadlens.plans.run_all import run_all
 from spreadlens.sources import (read_saved, read_table, read_tweets, save_table, scratch_path,
                                 table_path)
 from spreadlens.sources import documents
+from spreadlens.streaming import analyses as streams
+from spreadlens.streaming import tables as stream_tables
 
 
 def tweets_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -356,3 +358,39 @@ def analysis_run_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every analysis from posts to the eight tables and five chart files,
     into a fresh folder under the shared checkpoint folder."""
     return run_all(spark, tweets_of(spark, data_dir), scratch_path(spark, "analysis"))
+
+
+# --- streams -----------------------------------------------------------------------
+
+def _tweet_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.read_stream(spark, data_dir, schemas.TWEETS, file_glob="tweets.parquet")
+
+
+def _run_stream(spark: SparkSession, keep, label: str) -> str:
+    out = scratch_path(spark, label)
+    stream_tables.run_to_end(keep(f"{out}/table", f"{out}/checkpoint"))
+    return f"{out}/table"
+
+
+def stream_user_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    posts = _tweet_stream(spark, data_dir)
+    path = _run_stream(spark, lambda p, c: streams.keep_polarity(posts, p, c), "polarity-stream")
+    return streams.current_polarity(spark, path)
+
+
+def stream_hashtag_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    posts = _tweet_stream(spark, data_dir)
+    path = _run_stream(spark, lambda p, c: streams.keep_hashtag_edges(posts, p, c), "hashtag-stream")
+    return streams.current_hashtag_groups(spark, path)
+
+
+def stream_tweets_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    posts = _tweet_stream(spark, data_dir)
+    path = _run_stream(spark, lambda p, c: streams.keep_source_counts(posts, p, c), "source-stream")
+    return streams.current_source_counts(spark, path)
+
+
+def stream_daily_source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    posts = _tweet_stream(spark, data_dir)
+    path = _run_stream(spark, lambda p, c: streams.keep_daily_counts(posts, p, c), "daily-stream")
+    return streams.current_daily_counts(spark, path)
