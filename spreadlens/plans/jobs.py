@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spreadlens.operators import classifier
 from spreadlens.operators import communities as com
 from spreadlens.operators import components
 from spreadlens.operators import exports
@@ -394,3 +395,11 @@ def stream_daily_source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = _tweet_stream(spark, data_dir)
     path = _run_stream(spark, lambda p, c: streams.keep_daily_counts(posts, p, c), "daily-stream")
     return streams.current_daily_counts(spark, path)
+
+
+# --- classifier ------------------------------------------------------------------
+
+def source_label_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on posts whose id is not a multiple of 10, save the fitted
+    pipeline under the shared folder, and score the held-out posts."""
+    return classifier.source_label_classifier(tweets_of(spark, data_dir), scratch_path(spark, "classifier"))
