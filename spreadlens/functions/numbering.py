@@ -13,12 +13,18 @@ def with_global_position(df: DataFrame, order: list[Column], name: str) -> DataF
     plus its index inside its own.  Only one row per partition is aggregated
     to compute those offsets, so the broadcast table is bounded by the
     partition count rather than by the data.
+
+    The tagged rows are checkpointed (to the session's shared checkpoint
+    folder) before the offsets are counted: partition ids are a property of
+    one execution, so both the counts and the rows must come from the same
+    stored copy.
     """
     tagged = (
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_seq", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
     )
     offsets = (
         tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
