@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spreadlens.sources.workspace import materialize
+
 
 def with_global_position(df: DataFrame, order: list[Column], name: str) -> DataFrame:
     """Add ``name`` = zero-based position of each row in ``order``.
@@ -14,18 +16,17 @@ def with_global_position(df: DataFrame, order: list[Column], name: str) -> DataF
     to compute those offsets, so the broadcast table is bounded by the
     partition count rather than by the data.
 
-    The tagged rows are checkpointed (to the session's shared checkpoint
-    folder) before the offsets are counted: partition ids are a property of
-    one execution, so both the counts and the rows must come from the same
-    stored copy.
+    The tagged rows are written once to the session's shared folder before
+    the offsets are counted: partition ids are a property of one execution,
+    so both the counts and the rows must come from the same stored copy.
     """
     tagged = (
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_seq", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
+    tagged = materialize(tagged, "positions")
     offsets = (
         tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
         .withColumn(

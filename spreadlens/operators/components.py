@@ -6,7 +6,7 @@ the label of its own label (pointer jumping, which shortens long chains
 geometrically).  Labels only decrease and always name a node of the same
 component, so at the fixed point each component carries its smallest
 member.  Each round is one join and one aggregation; its result is
-checkpointed to the shared folder so lineage stays short.
+written to the shared folder and read back so lineage stays short.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spreadlens.sources.workspace import materialize
+
 
 def connected_components(edges: DataFrame, src: str, dst: str, node: str,
                          max_rounds: int = 100) -> DataFrame:
@@ -22,11 +24,11 @@ def connected_components(edges: DataFrame, src: str, dst: str, node: str,
     both = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
             .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
             .where(F.col("a") != F.col("b")).distinct())
-    both = both.checkpoint(eager=True)
+    both = materialize(both, "edges")
     nodes = edges.select(F.col(src).alias("a")).unionByName(edges.select(F.col(dst).alias("a"))).distinct()
     labels = (nodes.join(both, "a", "left").groupBy("a")
-              .agg(F.least(F.first("a"), F.coalesce(F.min("b"), F.first("a"))).alias("label"))
-              .checkpoint(eager=True))
+              .agg(F.least(F.first("a"), F.coalesce(F.min("b"), F.first("a"))).alias("label")))
+    labels = materialize(labels, "labels")
     for _ in range(max_rounds):
         neighbour = (both.join(labels.withColumnRenamed("a", "b").withColumnRenamed("label", "nl"), "b")
                      .groupBy("a").agg(F.min("nl").alias("nl")))
@@ -35,7 +37,7 @@ def connected_components(edges: DataFrame, src: str, dst: str, node: str,
         updated = (jumped.join(neighbour, "a", "left")
                    .select("a", F.least("label", F.coalesce("jl", "label"), F.coalesce("nl", "label"))
                            .alias("new"), "label"))
-        updated = updated.checkpoint(eager=True)
+        updated = materialize(updated, "labels")
         changed = updated.where(F.col("new") != F.col("label")).limit(1).count()
         labels = updated.select("a", F.col("new").alias("label"))
         if changed == 0:

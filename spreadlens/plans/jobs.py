@@ -25,8 +25,8 @@ from spreadlens.operators.posts import HASHTAG, MENTION
 from spreadlens import schemas
 from spreadlens.operators import updates
 from spreadlens.plans.run_all import run_all
-from spreadlens.sources import (read_saved, read_table, read_tweets, save_table, scratch_path,
-                                table_path)
+from spreadlens.sources import (materialize, read_saved, read_table, read_tweets, save_table,
+                                scratch_path, table_path)
 from spreadlens.sources import documents
 from spreadlens.streaming import analyses as streams
 from spreadlens.streaming import tables as stream_tables
@@ -199,9 +199,9 @@ def suspected_bot_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- overlap pairs and communities -------------------------------------------
 
 def _materialized(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and cut its lineage; a
-    stage read by several later joins is computed once."""
-    return df.checkpoint(eager=True)
+    """Write ``df`` to the shared folder and read it back; a stage read by
+    several later joins is computed once."""
+    return materialize(df)
 
 
 def _members(tweets: DataFrame, kind: str) -> DataFrame:

@@ -4,13 +4,14 @@ from spreadlens.sources.tables import (
     read_saved,
     read_table,
     read_tweets,
+    register_views,
     save_table,
     table_path,
     table_exists,
 )
-from spreadlens.sources.workspace import scratch_path, shared_root
+from spreadlens.sources.workspace import materialize, scratch_path, shared_root
 
 __all__ = [
-    "read_saved", "read_table", "read_tweets", "save_table", "table_path",
-    "table_exists", "scratch_path", "shared_root",
+    "read_saved", "read_table", "read_tweets", "register_views", "save_table", "table_path",
+    "table_exists", "materialize", "scratch_path", "shared_root",
 ]

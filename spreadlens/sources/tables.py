@@ -67,3 +67,16 @@ def table_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
     except AnalysisException:
         return False
     return True
+
+
+def register_views(spark: SparkSession, data_dir: str,
+                   names: tuple[str, ...] = ("tweets", "tweet_docs", "tweet_updates")) -> list[str]:
+    """Register ``<data_dir>/<name>.parquet`` tables as temporary views so
+    they can be queried with ``spark.sql``; returns the names registered."""
+    done = []
+    for name in names:
+        path = table_path(data_dir, name)
+        if table_exists(spark, path):
+            spark.read.parquet(path).createOrReplaceTempView(name)
+            done.append(name)
+    return done

@@ -25,3 +25,15 @@ def shared_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unused path under the shared folder for one run's outputs."""
     return f"{shared_root(spark)}/spreadlens/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(df, label: str = "stage"):
+    """Write ``df`` once as Parquet under the shared folder and read it back.
+
+    Cuts lineage like a reliable checkpoint, but computes ``df`` only once
+    and gives later stages real file sizes to plan with.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
