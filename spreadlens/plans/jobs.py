@@ -403,3 +403,9 @@ def source_label_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on posts whose id is not a multiple of 10, save the fitted
     pipeline under the shared folder, and score the held-out posts."""
     return classifier.source_label_classifier(tweets_of(spark, data_dir), scratch_path(spark, "classifier"))
+
+
+def suspected_bot_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users behind each suspected-bot count: ``threshold, kind, user``."""
+    saved = _saved(spark, reuse.reuse_profile(tweets_of(spark, data_dir)), "socialbot", schemas.SOCIALBOT)
+    return reuse.suspected_bots(saved)

@@ -126,3 +126,19 @@ def test_classifier_beats_majority_on_held_out_posts(spark):
     reloaded = classifier.load_classifier(model_dir)
     again = classifier.score_posts(reloaded, classifier.post_features(tweets).where(classifier.is_held_out()))
     assert rows_of(again.select("id_tweet", "predicted")) == rows_of(scored.select("id_tweet", "predicted"))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_crawl_merge_keeps_the_newest_version_per_post(spark, scale):
+    from spreadlens.operators import updates
+    stored = read_tweets(spark, table_path(sf_dir(scale), "tweets"))
+    fresh = read_tweets(spark, table_path(sf_dir(scale), "tweet_updates"), schema=schemas.TWEET_UPDATES)
+    merged = updates.upsert_tweet_updates(stored, fresh)
+    ids = stored.select("id_tweet").union(fresh.select("id_tweet")).distinct()
+    assert merged.count() == ids.count() == merged.select("id_tweet").distinct().count()
+    latest = dict(rows_of(fresh.groupBy("id_tweet").agg(F.max("crawlDate"))))
+    got = dict(rows_of(merged.select("id_tweet", "crawlDate")))
+    assert {k: v for k, v in got.items() if v is not None} == latest
+    best_stored = dict(rows_of(stored.groupBy("id_tweet").agg(F.max("Tweet.retweetCount"))))
+    kept = dict(rows_of(merged.where(F.col("crawlDate").isNull()).select("id_tweet", "Tweet.retweetCount")))
+    assert all(kept[k] == best_stored[k] for k in kept)
