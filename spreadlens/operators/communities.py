@@ -176,7 +176,7 @@ __all__ = [
 ]
 
 
-# Reference SQL (DuckDB dialect) over a ``tweets`` view.  Pairs are found by
+# Plain SQL statements (DuckDB dialect) over a ``tweets`` view.  Pairs are found by
 # comparing every two groups, a different method from the prefix-filtered
 # join above.
 

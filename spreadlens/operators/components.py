@@ -50,7 +50,7 @@ def connected_components(edges: DataFrame, src: str, dst: str, node: str,
 
 
 def components_sql(pairs_sql: str, node: str) -> str:
-    """Reference SQL (DuckDB dialect): components by a recursive closure."""
+    """Plain SQL statement (DuckDB dialect): components by a recursive closure."""
     return f"""
     WITH RECURSIVE e AS (
       SELECT anchor AS a, partner AS b FROM ({pairs_sql})

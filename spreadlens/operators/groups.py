@@ -95,7 +95,7 @@ _USER = """regexp_replace(Tweet."user".screenName, '[^a-zA-Z0-9]', '', 'g')"""
 _AUTHORED = """FROM tweets WHERE Tweet."user" IS NOT NULL AND Tweet."user".screenName IS NOT NULL
 AND type_page IS NOT NULL"""
 
-# Reference SQL (DuckDB dialect) over a ``tweets`` view.
+# Plain SQL statements (DuckDB dialect) over a ``tweets`` view.
 HASHTAG_EDGES_SQL = f"""
 SELECT DISTINCT hashtag, "user" FROM (
   SELECT {_USER} AS "user", lower(unnest(Tweet.hashtagEntities).text) AS hashtag {_AUTHORED})

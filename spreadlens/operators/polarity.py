@@ -184,7 +184,7 @@ def cross_source_users(tweets: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over a ``tweets`` view: the same results
+# Plain SQL statements (DuckDB dialect) over a ``tweets`` view: the same results
 # stated directly, used by the tests as an independent check.
 
 USER_POLARITY_SQL = """

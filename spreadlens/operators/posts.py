@@ -105,7 +105,7 @@ _USER = """regexp_replace(Tweet."user".screenName, '[^a-zA-Z0-9]', '', 'g')"""
 _AUTHORED = """FROM tweets WHERE Tweet."user" IS NOT NULL AND Tweet."user".screenName IS NOT NULL
 AND type_page IS NOT NULL"""
 
-# Reference SQL (DuckDB dialect) over a ``tweets`` view.
+# Plain SQL statements (DuckDB dialect) over a ``tweets`` view.
 ENTITY_OCCURRENCES_SQL = f"""
 SELECT id_tweet, "user", 'hashtag' AS kind, lower(h) AS entity FROM (
   SELECT id_tweet, {_USER} AS "user", unnest(Tweet.hashtagEntities).text AS h {_AUTHORED})

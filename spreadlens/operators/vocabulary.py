@@ -81,7 +81,7 @@ def vocabulary_sizes(vocab: DataFrame) -> DataFrame:
 _RAW_HASHTAGS = "SELECT unnest(Tweet.hashtagEntities).text AS hashtag FROM tweets"
 _RAW_MENTIONS = "SELECT unnest(Tweet.userMentionEntities).screenName AS mention FROM tweets"
 
-# Reference SQL (DuckDB dialect) over a ``tweets`` view.
+# Plain SQL statements (DuckDB dialect) over a ``tweets`` view.
 DISTINCT_HASHTAGS_SQL = f"SELECT DISTINCT hashtag FROM ({_RAW_HASHTAGS}) WHERE hashtag IS NOT NULL"
 DISTINCT_MENTIONS_SQL = f"SELECT DISTINCT mention FROM ({_RAW_MENTIONS}) WHERE mention IS NOT NULL"
 HASHTAG_COUNT_SQL = f"SELECT count(DISTINCT hashtag)::BIGINT AS count FROM ({_RAW_HASHTAGS})"
