@@ -59,7 +59,7 @@ def is_held_out(id_col="id_tweet"):
     return F.pmod(F.col(id_col), F.lit(HOLDOUT_MODULUS)) == 0
 
 
-def fit_source_classifier(features: DataFrame, reg_param: float = 0.02, max_iter: int = 25,
+def fit_source_classifier(features: DataFrame, reg_param: float = 0.02, max_iter: int = 15,
                           feature_bits: int = FEATURE_BITS) -> PipelineModel:
     """Fit on the training rows of ``features`` (held-out ids excluded here)."""
     train = features.where(~is_held_out())
