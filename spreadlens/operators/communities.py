@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spreadlens.functions import overlap_passes, round_half_up, signed_floor_percent
+from spreadlens.functions import round_half_up, signed_floor_percent
 from spreadlens.functions.expressions import ASCII_ALNUM_NAME
 from spreadlens.operators.overlap import containment_pairs
 
@@ -169,12 +169,6 @@ def community_bot_share(merged: DataFrame, bot_users: DataFrame) -> DataFrame:
     return out.select("users", "polarity", "size", "bots", share.alias("share"))
 
 
-__all__ = [
-    "eligible_members", "overlap_pairs", "communities", "community_overlap_pairs",
-    "merged_communities", "overlap_pair_rows", "top_communities", "community_bot_share",
-    "overlap_passes",
-]
-
 
 # Plain SQL statements (DuckDB dialect) over a ``tweets`` view.  Pairs are found by
 # comparing every two groups, a different method from the prefix-filtered

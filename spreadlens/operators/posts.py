@@ -101,6 +101,29 @@ def user_name_collisions(tweets: DataFrame) -> DataFrame:
     )
 
 
+def handle_changes(tweets: DataFrame) -> DataFrame:
+    """Accounts (numeric author id) seen under two or more raw handles.
+
+    The other side of :func:`user_name_collisions`: analyses keyed by the
+    cleaned handle split such an account into several users.  ``handles``
+    are the distinct raw handles, sorted; ``first_seen``/``last_seen`` span
+    the posts' dates (post date, else the older date field); ``tweets``
+    counts the rows.  Pre-aggregated per (id, handle) before the shuffle.
+    """
+    when = F.coalesce(F.col("postDate"), F.col("tweetDate"))
+    per_handle = (
+        tweets.where(F.col("Tweet.user.id").isNotNull() & F.col("Tweet.user.screenName").isNotNull())
+        .groupBy(F.col("Tweet.user.id").alias("account_id"), F.col("Tweet.user.screenName").alias("handle"))
+        .agg(F.count(F.lit(1)).alias("n"), F.min(when).alias("first"), F.max(when).alias("last"))
+    )
+    return (
+        per_handle.groupBy("account_id")
+        .agg(F.sort_array(F.collect_list("handle")).alias("handles"), F.min("first").alias("first_seen"),
+             F.max("last").alias("last_seen"), F.sum("n").cast("long").alias("tweets"))
+        .where(F.size("handles") >= 2)
+    )
+
+
 _USER = """regexp_replace(Tweet."user".screenName, '[^a-zA-Z0-9]', '', 'g')"""
 _AUTHORED = """FROM tweets WHERE Tweet."user" IS NOT NULL AND Tweet."user".screenName IS NOT NULL
 AND type_page IS NOT NULL"""
@@ -120,3 +143,10 @@ SELECT {_USER} AS "user", list_sort(list(DISTINCT Tweet."user".screenName)) AS r
        count(DISTINCT Tweet."user".id)::BIGINT AS accounts, count(*)::BIGINT AS tweets
 {_AUTHORED} GROUP BY 1 HAVING count(DISTINCT Tweet."user".screenName) >= 2
 """
+HANDLE_CHANGES_SQL = """
+SELECT Tweet."user".id AS account_id, list_sort(list(DISTINCT Tweet."user".screenName)) AS handles,
+       min(coalesce(postDate, tweetDate)) AS first_seen, max(coalesce(postDate, tweetDate)) AS last_seen,
+       count(*)::BIGINT AS tweets
+FROM tweets WHERE Tweet."user".id IS NOT NULL AND Tweet."user".screenName IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT Tweet."user".screenName) >= 2
+"""

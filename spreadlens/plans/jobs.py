@@ -142,6 +142,10 @@ def user_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return posts.user_name_collisions(tweets_of(spark, data_dir))
 
 
+def handle_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return posts.handle_changes(tweets_of(spark, data_dir))
+
+
 def hashtag_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return grp.hashtag_groups(tweets_of(spark, data_dir))
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from builders import communities_table, frame, group_members, post
 from conftest import plain, rows_of
+from spreadlens.functions import overlap_passes
 from spreadlens.operators import communities as com
 from spreadlens.operators import groups as grp
 from spreadlens.operators import polarity as pol
@@ -147,7 +148,7 @@ def test_eighty_percent_boundary(spark, boundary, expected):
 def test_boundary_fold_matches_the_float_rule(spark):
     sizes = [10, 15, 20, 25, 30, 35, 40]
     df = spark.createDataFrame([(n, n - n // 5) for n in sizes], "n long, overlap long")
-    got = dict(rows_of(df.select("n", com.overlap_passes(F.col("n"), F.col("overlap")))))
+    got = dict(rows_of(df.select("n", overlap_passes(F.col("n"), F.col("overlap")))))
     assert got == {10: True, 15: True, 20: False, 25: False, 30: True, 35: False, 40: False}
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from conftest import data_root, rows_of, sf_dir
 from spreadlens.functions import with_global_position
-from spreadlens.operators import communities as com
 from spreadlens.operators import overlap
 from spreadlens.operators import vocabulary as voc
 from spreadlens.operators import source_types as st
