@@ -11,11 +11,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from spreadlens import schemas
 
 from spreadlens.functions import label_of
 from spreadlens.operators import groups as grp
 from spreadlens.operators import polarity as pol
 from spreadlens.operators.posts import HASHTAG, hashtag_uses
+from spreadlens.sources.tables import table_exists
 from spreadlens.streaming import tables
 
 #: How far event time may lag the latest time seen before a day is closed.
@@ -45,7 +49,7 @@ def polarity_state(posts: DataFrame) -> DataFrame:
 
 
 def current_polarity(spark: SparkSession, path: str) -> DataFrame:
-    return tables.read_current(spark, path, POLARITY_KEYS).select(*pol.POLARITY_COLUMNS)
+    return tables.read_current(spark, path, POLARITY_KEYS, schemas.POLARITY)
 
 
 def keep_polarity(posts: DataFrame, path: str, checkpoint: str, **trigger):
@@ -67,6 +71,8 @@ def keep_hashtag_edges(posts: DataFrame, path: str, checkpoint: str, **trigger):
 
 
 def current_hashtag_groups(spark: SparkSession, path: str) -> DataFrame:
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], schemas.HASHTAGS_GROUP)
     edges = spark.read.parquet(path).select(HASHTAG, "user").distinct()
     return grp.groups_from_edges(edges, HASHTAG)
 
@@ -82,7 +88,8 @@ def keep_source_counts(posts: DataFrame, path: str, checkpoint: str, **trigger):
 
 
 def current_source_counts(spark: SparkSession, path: str) -> DataFrame:
-    return (tables.read_current(spark, path, ["type_page"])
+    state = T.StructType([T.StructField("type_page", T.StringType()), T.StructField("tweets", T.LongType())])
+    return (tables.read_current(spark, path, ["type_page"], state)
             .select(F.col("type_page").alias("polarity"), "tweets"))
 
 
@@ -119,4 +126,6 @@ def keep_daily_counts(posts: DataFrame, path: str, checkpoint: str, lateness: st
 
 
 def current_daily_counts(spark: SparkSession, path: str) -> DataFrame:
-    return tables.read_current(spark, path, ["day", "label"]).select("day", "label", "tweets")
+    state = T.StructType([T.StructField("day", T.DateType()), T.StructField("label", T.StringType()),
+                          T.StructField("tweets", T.LongType())])
+    return tables.read_current(spark, path, ["day", "label"], state)

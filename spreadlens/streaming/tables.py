@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from spreadlens.sources.tables import table_exists
+
 BATCH = "batch"
 
 
@@ -46,7 +48,12 @@ def start(stream: DataFrame, path: str, checkpoint: str, output_mode: str = "upd
 
 
 def read_current(spark: SparkSession, path: str, keys: Sequence[str], schema=None) -> DataFrame:
-    """The newest row per key over all batches written so far."""
+    """The newest row per key over all batches written so far (empty, with
+    ``schema``, if no batch has been written yet)."""
+    if not table_exists(spark, path):
+        if schema is None:
+            raise FileNotFoundError(f"no batch written under {path}")
+        return spark.createDataFrame([], schema)
     written = spark.read.parquet(path)
     values = [c for c in written.columns if c not in (*keys, BATCH)]
     latest = written.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("v"))

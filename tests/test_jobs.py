@@ -142,3 +142,14 @@ def test_crawl_merge_keeps_the_newest_version_per_post(spark, scale):
     best_stored = dict(rows_of(stored.groupBy("id_tweet").agg(F.max("Tweet.retweetCount"))))
     kept = dict(rows_of(merged.where(F.col("crawlDate").isNull()).select("id_tweet", "Tweet.retweetCount")))
     assert all(kept[k] == best_stored[k] for k in kept)
+
+
+def test_streams_over_no_posts_give_empty_tables(spark):
+    incoming = _fresh("empty-in")
+    out = _fresh("empty-out")
+    posts = streams.read_stream(spark, incoming, schemas.TWEETS)
+    stream_tables.run_to_end(streams.keep_polarity(posts, f"{out}/p", f"{out}/pc"))
+    stream_tables.run_to_end(streams.keep_hashtag_edges(posts, f"{out}/e", f"{out}/ec"))
+    assert streams.current_polarity(spark, f"{out}/p").count() == 0
+    assert streams.current_hashtag_groups(spark, f"{out}/e").count() == 0
+    assert streams.current_daily_counts(spark, f"{out}/d").columns == ["day", "label", "tweets"]
