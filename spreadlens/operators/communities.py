@@ -89,20 +89,17 @@ def _community_members(df: DataFrame, labels_col: str, prefix: str, side: str) -
         community_id(F.col(labels_col), F.col("users")).alias(f"{side}id"),
         F.col(labels_col).alias(f"{side}_raw"),
         F.transform(F.col(labels_col), lambda x: F.concat(F.lit(prefix), x)).alias(f"{side}_labels"),
-        F.col("users").alias(f"{side}_users"), "size", "polarity")
+        F.col("users").alias(f"{side}_users"),
+        community_id(F.col("users")).alias(f"{side}_ukey"),
+        "size", "polarity")
     long = tagged.select(F.col(f"{side}id"), F.explode(f"{side}_users").alias("user"), "size", "polarity")
     return tagged, long
 
 
-def community_overlap_pairs(hashtag_c: DataFrame, mention_c: DataFrame,
-                            boundary: str = "float") -> DataFrame:
-    """Hashtag and mention communities of equal polarity whose memberships
-    pass the 80% test relative to the smaller (the hashtag side on a tie).
-
-    Returns ids, arrays, sizes, the smaller side's users, polarity and overlap.
-    """
-    h, h_long = _community_members(hashtag_c, "hashtags", "#", "h")
-    m, m_long = _community_members(mention_c, "mentions", "@", "m")
+def _matching_pairs(h_long: DataFrame, m_long: DataFrame, boundary: str) -> DataFrame:
+    """``hid, mid, overlap, hashtag_side`` for matching community pairs;
+    ``hashtag_side`` tells whether the hashtag community is the smaller
+    (or equal) one."""
     h_small = h_long.select(F.col("hid").alias("sid"), "user", F.col("size").alias("ssize"), "polarity")
     h_large = h_long.select(F.col("hid").alias("lid"), "user", F.col("size").alias("lsize"), "polarity")
     m_small = m_long.select(F.col("mid").alias("sid"), "user", F.col("size").alias("ssize"), "polarity")
@@ -112,10 +109,22 @@ def community_overlap_pairs(hashtag_c: DataFrame, mention_c: DataFrame,
     mention_smaller = containment_pairs(m_small, h_large, keys=("polarity",), strictly_larger=True,
                                         boundary=boundary).select(
         F.col("lid").alias("hid"), F.col("sid").alias("mid"), "overlap", F.lit(False).alias("hashtag_side"))
-    pairs = hashtag_smaller.unionByName(mention_smaller)
+    return hashtag_smaller.unionByName(mention_smaller)
+
+
+def overlap_pair_rows(hashtag_c: DataFrame, mention_c: DataFrame, boundary: str = "float") -> DataFrame:
+    """Hashtag and mention communities of equal polarity whose memberships
+    pass the 80% test relative to the smaller (the hashtag side on a tie):
+    ``hashtags, hashtag_users, mentions, mention_users, polarity, overlap``."""
+    h, h_long = _community_members(hashtag_c, "hashtags", "#", "h")
+    m, m_long = _community_members(mention_c, "mentions", "@", "m")
+    pairs = _matching_pairs(h_long, m_long, boundary)
     return (
-        pairs.join(h.drop("size"), "hid").join(m.drop("size", "polarity"), "mid")
-        .withColumn("users", F.when(F.col("hashtag_side"), F.col("h_users")).otherwise(F.col("m_users")))
+        pairs.join(h.select("hid", "h_raw", "h_users", "polarity"), "hid")
+        .join(m.select("mid", "m_raw", "m_users"), "mid")
+        .select(F.col("h_raw").alias("hashtags"), F.col("h_users").alias("hashtag_users"),
+                F.col("m_raw").alias("mentions"), F.col("m_users").alias("mention_users"),
+                "polarity", "overlap")
     )
 
 
@@ -124,27 +133,30 @@ def merged_communities(hashtag_c: DataFrame, mention_c: DataFrame, boundary: str
     matching pairs, labelled with the union of both sides' prefixed labels.
 
     Labels are unioned per pair, so one pair's labels never leak into
-    another's.  Returns ``hashtags_mentions, users, size, polarity``.
+    another's.  Pairs carry only ids, labels and a SHA-256 key of the
+    smaller member set; each merged community's member array is joined
+    once at the end, never replicated per pair.  Returns
+    ``hashtags_mentions, users, size, polarity``.
     """
-    pairs = community_overlap_pairs(hashtag_c, mention_c, boundary)
-    keyed = pairs.select(community_id(F.col("users")).alias("ukey"), "users", "polarity",
-                         F.array_union(F.col("h_labels"), F.col("m_labels")).alias("labels"))
-    labels = (keyed.select("ukey", "polarity", F.explode("labels").alias("label")).distinct()
+    h, h_long = _community_members(hashtag_c, "hashtags", "#", "h")
+    m, m_long = _community_members(mention_c, "mentions", "@", "m")
+    pairs = (
+        _matching_pairs(h_long, m_long, boundary)
+        .join(h.select("hid", "h_labels", "h_ukey", "polarity"), "hid")
+        .join(m.select("mid", "m_labels", "m_ukey"), "mid")
+        .select(F.when(F.col("hashtag_side"), F.col("h_ukey")).otherwise(F.col("m_ukey")).alias("ukey"),
+                "polarity", F.array_union("h_labels", "m_labels").alias("labels"))
+    )
+    labels = (pairs.select("ukey", "polarity", F.explode("labels").alias("label")).distinct()
               .groupBy("ukey", "polarity").agg(F.sort_array(F.collect_list("label")).alias("hashtags_mentions")))
-    users = keyed.select("ukey", "users").dropDuplicates(["ukey"])
+    users = (h.select(F.col("h_ukey").alias("ukey"), F.col("h_users").alias("users"))
+             .unionByName(m.select(F.col("m_ukey").alias("ukey"), F.col("m_users").alias("users")))
+             .join(labels.select("ukey").distinct(), "ukey", "left_semi")
+             .dropDuplicates(["ukey"]))
     return labels.join(users, "ukey").select(
         "hashtags_mentions", "users", F.size("users").cast("long").alias("size"), "polarity")
 
 
-def overlap_pair_rows(hashtag_c: DataFrame, mention_c: DataFrame, boundary: str = "float") -> DataFrame:
-    """Matching community pairs as ``hashtags, hashtag_users, mentions,
-    mention_users, polarity, overlap``."""
-    return community_overlap_pairs(hashtag_c, mention_c, boundary).select(
-        F.col("h_raw").alias("hashtags"), F.col("h_users").alias("hashtag_users"),
-        F.col("m_raw").alias("mentions"), F.col("m_users").alias("mention_users"),
-        "polarity", "overlap")
-
-
 def top_communities(merged: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` largest distinct (size, labels, polarity) rows, ranked.
 
