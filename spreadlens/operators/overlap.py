@@ -15,22 +15,30 @@ for Similarity Joins in Data Cleaning", ICDE 2006):
 * Probing yields candidate pairs; each candidate's exact overlap is then
   counted by an equi-join on ``(partner, user)``.
 
-Prefixes are chosen without sorting any set in one task: members are
-bucketed by (partner-set frequency, hash bucket), a per-set histogram of
-those buckets (small: one row per distinct bucket) gives the cut-off, and
-every member at or below the cut-off probes.  Taking a few extra members
-never loses a pair; it only adds candidates that verification rejects.
+Prefixes are chosen without sorting any set in one task.  Members are
+ranked by (partner-set frequency, hash bucket); one aggregation per set
+builds a mergeable quantile sketch of those ranks and reads off a cut-off
+at a share of the set that is certain to cover floor(n / 5) + 1 members:
+the needed share k / n plus the sketch's rank error, rounded up to a fixed
+grid.  Every member at or below the cut-off probes.  Taking a few extra
+members never loses a pair; it only adds candidates that verification
+rejects.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spreadlens.functions import overlap_passes
 
 #: Hash buckets used to break frequency ties when cutting prefixes.
 TIE_BUCKETS = 16
+#: Quantile sketch accuracy; its rank error is at most 1 / SKETCH_ACCURACY of a set.
+SKETCH_ACCURACY = 1000
+#: Shares of a set at which the rank sketch is read; the smallest one at or
+#: above the needed share is used.  k / n always exceeds 0.2.
+PREFIX_SHARES = (0.202, 0.205, 0.21, 0.22, 0.23, 0.25, 0.27, 0.3, 0.34, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0)
 
 
 def containment_pairs(small: DataFrame, large: DataFrame, *, keys: tuple[str, ...] = (),
@@ -50,19 +58,7 @@ def containment_pairs(small: DataFrame, large: DataFrame, *, keys: tuple[str, ..
     s = small.select("sid", "user", "ssize", *keys)
     lg = large.select("lid", "user", "lsize", *keys)
 
-    freq = lg.groupBy("user", *keys).agg(F.count(F.lit(1)).alias("freq"))
-    rank_key = (F.coalesce(F.col("freq"), F.lit(0)) * F.lit(TIE_BUCKETS)
-                + F.pmod(F.xxhash64("user"), F.lit(TIE_BUCKETS)))
-    ranked = s.join(freq, ["user", *keys], "left").withColumn("rk", rank_key)
-
-    need = F.floor(F.col("ssize") / 5) + 1
-    histogram = ranked.groupBy("sid", "ssize", "rk").agg(F.count(F.lit(1)).alias("n"))
-    running = F.sum("n").over(Window.partitionBy("sid").orderBy("rk")
-                              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    cutoff = (histogram.withColumn("covered", running)
-              .where(F.col("covered") >= need)
-              .groupBy("sid").agg(F.min("rk").alias("cut")))
-    prefix = ranked.join(cutoff, "sid").where(F.col("rk") <= F.col("cut")).select("sid", "user", "ssize", *keys)
+    prefix = probe_prefix(s, lg, keys)
 
     size_ok = (F.col("lsize") > F.col("ssize")) if strictly_larger else (F.col("lsize") >= F.col("ssize"))
     cond = size_ok & (F.col("sid") != F.col("lid")) if exclude_same else size_ok
@@ -78,6 +74,24 @@ def containment_pairs(small: DataFrame, large: DataFrame, *, keys: tuple[str, ..
     return shared.where(overlap_passes(F.col("ssize"), F.col("overlap"), boundary))
 
 
+def probe_prefix(s: DataFrame, lg: DataFrame, keys: list[str]) -> DataFrame:
+    """Members of each ``sid`` set that probe: at least floor(n / 5) + 1 of
+    them, preferring members found in the fewest ``lid`` sets."""
+    freq = lg.groupBy("user", *keys).agg(F.count(F.lit(1)).alias("freq"))
+    rank_key = (F.coalesce(F.col("freq"), F.lit(0)) * F.lit(TIE_BUCKETS)
+                + F.pmod(F.xxhash64("user"), F.lit(TIE_BUCKETS)))
+    ranked = s.join(freq, ["user", *keys], "left").withColumn("rk", rank_key)
+
+    need = ((F.floor(F.col("ssize") / 5) + 1) / F.col("ssize").cast("double")
+            + F.lit(1.0 / SKETCH_ACCURACY))
+    shares = F.array(*[F.lit(x) for x in PREFIX_SHARES])
+    slot = F.least(F.size(F.filter(shares, lambda x: x < need)) + 1, F.lit(len(PREFIX_SHARES)))
+    cutoff = (ranked.groupBy("sid", "ssize")
+              .agg(F.percentile_approx("rk", list(PREFIX_SHARES), SKETCH_ACCURACY).alias("qs"))
+              .select("sid", F.element_at("qs", slot).alias("cut")))
+    return ranked.join(cutoff, "sid").where(F.col("rk") <= F.col("cut")).select("sid", "user", "ssize", *keys)
+
+
 def brute_force_pairs(small: DataFrame, large: DataFrame, *, keys: tuple[str, ...] = (),
                       strictly_larger: bool = False, exclude_same: bool = False,
                       boundary: str = "float") -> DataFrame:

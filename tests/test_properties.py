@@ -167,3 +167,19 @@ def test_decoded_documents_keep_ids_and_dates(spark):
 
 def test_data_root_is_configured():
     assert data_root()
+
+
+def test_probe_prefix_always_covers_enough_members(spark):
+    rnd = random.Random(21)
+    rows = []
+    for s in range(30):
+        n = rnd.choice([1, 2, 3, 5, 6, 9, 10, 20, 99, 500, 3000])
+        rows += [(f"s{s}", f"u{rnd.randint(0, 40)}-{i}" if i % 3 else f"hot{i % 7}", n) for i in range(n)]
+    small = spark.createDataFrame(rows, "sid string, user string, ssize long").dropDuplicates(["sid", "user"])
+    sizes = small.groupBy("sid").agg(F.count("*").alias("n"))
+    small = small.drop("ssize").join(sizes.withColumnRenamed("n", "ssize"), "sid")
+    large = small.select(F.col("sid").alias("lid"), "user", F.col("ssize").alias("lsize"))
+    prefix = overlap.probe_prefix(small, large, [])
+    got = prefix.groupBy("sid", "ssize").agg(F.count("*").alias("probes"))
+    short = got.where(F.col("probes") < F.floor(F.col("ssize") / 5) + 1).count()
+    assert short == 0 and got.count() == sizes.count()
