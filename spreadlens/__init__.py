@@ -9,4 +9,4 @@ and exports chart-ready tables.  Every operator is a plain
 ``DataFrame -> DataFrame`` function; nothing collects rows on the driver.
 """
 
-__all__ = ["schemas"]
+__version__ = "0.1.0"

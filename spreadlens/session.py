@@ -16,6 +16,10 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Input splits and post-shuffle partitions of about 256 MB: the scans read
+    # only a few nested columns, so a split decodes to far less than that.
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.optimizer.nestedSchemaPruning.enabled": "true",
@@ -28,6 +32,11 @@ def build_session(app_name: str = "spreadlens", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """A session with :data:`DEFAULTS` (overridable through ``conf``).
 
+    ``shuffle_partitions`` is the initial shuffle width; adaptive execution
+    coalesces it to the advisory size, so set it generously, to roughly the
+    largest shuffle's bytes divided by 256 MB (thousands for tens of
+    terabytes of posts).
+
     ``checkpoint_dir`` is applied only when the cluster has not configured
     ``spark.checkpoint.dir`` already; it must be a folder every executor can
     reach.
