@@ -29,6 +29,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master", help="Spark master (default: from the environment)")
     parser.add_argument("--shuffle-partitions", type=int)
     parser.add_argument("--checkpoint-dir", help="shared folder, used only if the cluster sets none")
+    parser.add_argument("--log-level", default="ERROR", help="Spark log level (default ERROR)")
     sub = parser.add_subparsers(dest="command", required=True)
 
     run = sub.add_parser("run", help="write the eight tables and five chart files (resumable)")
@@ -52,6 +53,7 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session(master=args.master, shuffle_partitions=args.shuffle_partitions,
                           checkpoint_dir=args.checkpoint_dir)
+    spark.sparkContext.setLogLevel(args.log_level)
     if args.command == "run":
         outputs = args.outputs.split(",") if args.outputs else None
         tweets = read_tweets(spark, args.tweets, fmt=args.format)
