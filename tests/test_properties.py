@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_root, rows_of, sf_dir
 from spreadlens.functions import with_global_position
+from spreadlens.operators import communities as com
 from spreadlens.operators import overlap
 from spreadlens.operators import vocabulary as voc
 from spreadlens.operators import source_types as st
@@ -183,3 +184,47 @@ def test_probe_prefix_always_covers_enough_members(spark):
     got = prefix.groupBy("sid", "ssize").agg(F.count("*").alias("probes"))
     short = got.where(F.col("probes") < F.floor(F.col("ssize") / 5) + 1).count()
     assert short == 0 and got.count() == sizes.count()
+
+
+def _python_fold_passes(n, overlap):
+    """The boundary rule written as a plain loop over doubles."""
+    missing = n - overlap
+    if 5 * missing < n:
+        return True
+    if 5 * missing > n:
+        return False
+    t = 1.0
+    for _ in range(missing):
+        t -= 1.0 / n
+    return t >= 0.8
+
+
+def test_boundary_fold_matches_a_direct_loop(spark):
+    from spreadlens.functions import overlap_passes
+    cases = [(n, o) for n in range(1, 401) for o in {n - n // 5, n - n // 5 - 1, n - n // 5 + 1} if 0 <= o <= n]
+    df = spark.createDataFrame(cases, "n long, overlap long")
+    got = {(n, o): p for n, o, p in df.select("n", "overlap", overlap_passes(F.col("n"), F.col("overlap"))).collect()}
+    assert got == {c: _python_fold_passes(*c) for c in cases}
+
+
+def test_results_ignore_row_order_and_partitioning(spark):
+    from spreadlens.operators import polarity as pol
+    from spreadlens.operators import reuse
+    tweets = read_tweets(spark, table_path(sf_dir("odd"), "tweets"))
+    shuffled = tweets.orderBy(F.rand(5)).repartition(13)
+    for op in (pol.user_polarity, grp.hashtag_groups, reuse.reuse_profile):
+        assert rows_of(op(tweets)) == rows_of(op(shuffled))
+    members = grp.hashtag_group_members(tweets)
+    assert rows_of(com.overlap_pairs(members, "hashtag")) == \
+        rows_of(com.overlap_pairs(members.repartition(11, "user"), "hashtag"))
+
+
+def test_polarity_counts_add_up_and_tiers_nest(spark):
+    from spreadlens.operators import polarity as pol
+    tweets = read_tweets(spark, table_path(sf_dir("odd"), "tweets"))
+    polarity = pol.user_polarity(tweets)
+    eligible = tweets.where("Tweet.user IS NOT NULL AND Tweet.user.screenName IS NOT NULL AND type_page IS NOT NULL "
+                            "AND Tweet.user.followersCount IS NOT NULL AND Tweet.user.friendsCount IS NOT NULL")
+    assert polarity.agg(F.sum("tweets")).first()[0] == eligible.count()
+    tiers = [set(rows_of(f(polarity))) for f in (pol.polarized_users, pol.likely_sources, pol.strong_sources)]
+    assert tiers[2] <= tiers[1] <= tiers[0]
