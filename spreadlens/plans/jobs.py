@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spreadlens import schemas
 from spreadlens.operators import classifier
 from spreadlens.operators import communities as com
 from spreadlens.operators import components
@@ -20,18 +21,15 @@ from spreadlens.operators import polarity as pol
 from spreadlens.operators import posts
 from spreadlens.operators import reuse
 from spreadlens.operators import source_types as st
+from spreadlens.operators import updates
 from spreadlens.operators import vocabulary as voc
 from spreadlens.operators.posts import HASHTAG, MENTION
-from spreadlens import schemas
-from spreadlens.operators import updates
 from spreadlens.plans.run_all import run_all
-from spreadlens.sources import (materialize, read_saved, read_table, read_tweets, save_table,
-                                scratch_path, table_path)
-from spreadlens.sources import documents
+from spreadlens.sources import (documents, materialize, read_saved, read_table, read_tweets,
+                                save_table, scratch_path, table_path)
 from spreadlens.streaming import analyses as streams
 from spreadlens.streaming import tables as stream_tables
 
-
 def tweets_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored posts of ``data_dir``."""
     return read_tweets(spark, table_path(data_dir, "tweets"))
