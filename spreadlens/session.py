@@ -20,6 +20,10 @@ DEFAULTS = {
     # only a few nested columns, so a split decodes to far less than that.
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # Streaming state (per-account counts, every seen hashtag-user edge) grows
+    # with the data; RocksDB keeps it off the JVM heap and checkpoints changes.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.optimizer.nestedSchemaPruning.enabled": "true",
