@@ -153,3 +153,18 @@ def test_streams_over_no_posts_give_empty_tables(spark):
     assert streams.current_polarity(spark, f"{out}/p").count() == 0
     assert streams.current_hashtag_groups(spark, f"{out}/e").count() == 0
     assert streams.current_daily_counts(spark, f"{out}/d").columns == ["day", "label", "tweets"]
+
+
+def test_compacted_stream_table_reads_the_same(spark):
+    out = _fresh("compact")
+    write = stream_tables.batch_writer(f"{out}/t")
+    schema = "type_page string, tweets long"
+    write(spark.createDataFrame([("a", 1), ("b", 2)], schema), 0)
+    write(spark.createDataFrame([("a", 3)], schema), 1)
+    snap = stream_tables.compact(spark, f"{out}/t", ["type_page"], f"{out}/snap1")
+    write(spark.createDataFrame([("b", 5), ("c", 1)], schema), 2)
+    full = rows_of(stream_tables.read_current(spark, f"{out}/t", ["type_page"]))
+    via_snapshot = rows_of(stream_tables.read_current(spark, f"{out}/t", ["type_page"], snapshot=snap))
+    assert full == via_snapshot == [("a", 3), ("b", 5), ("c", 1)]
+    snap2 = stream_tables.compact(spark, f"{out}/t", ["type_page"], f"{out}/snap2", previous=snap)
+    assert rows_of(stream_tables.read_current(spark, f"{out}/t", ["type_page"], snapshot=snap2)) == full
