@@ -60,9 +60,9 @@ def is_held_out(id_col="id_tweet"):
 
 
 def fit_source_classifier(features: DataFrame, reg_param: float = 0.02, max_iter: int = 15,
-                          feature_bits: int = FEATURE_BITS) -> PipelineModel:
-    """Fit on the training rows of ``features`` (held-out ids excluded here)."""
-    train = features.where(~is_held_out())
+                          feature_bits: int = FEATURE_BITS, holdout: bool = True) -> PipelineModel:
+    """Fit on ``features``; with ``holdout`` the held-out ids are excluded here."""
+    train = features.where(~is_held_out()) if holdout else features
     pipeline = Pipeline(stages=[
         HashingTF(inputCol="tokens", outputCol="token_vec", numFeatures=1 << feature_bits, binary=True),
         VectorAssembler(inputCols=["token_vec", "followers_log", "friends_log"], outputCol="features"),
@@ -92,3 +92,14 @@ def source_label_classifier(tweets: DataFrame, model_path: str | None = None) ->
 
 def load_classifier(path: str) -> PipelineModel:
     return PipelineModel.load(path)
+
+
+def score_later_posts(stored: DataFrame, later: DataFrame, model_path: str) -> DataFrame:
+    """Fit on every labelled stored post, save the model to ``model_path``,
+    reload it and score the later posts whose id is not among the stored
+    ones: ``id_tweet, probability, predicted`` per new post id."""
+    model = fit_source_classifier(post_features(stored), holdout=False)
+    model.write().overwrite().save(model_path)
+    model = PipelineModel.load(model_path)
+    fresh = later.join(stored.select("id_tweet").distinct(), "id_tweet", "left_anti")
+    return score_posts(model, post_features(fresh))

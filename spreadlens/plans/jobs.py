@@ -411,3 +411,10 @@ def suspected_bot_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users behind each suspected-bot count: ``threshold, kind, user``."""
     saved = _saved(spark, reuse.reuse_profile(tweets_of(spark, data_dir)), "socialbot", schemas.SOCIALBOT)
     return reuse.suspected_bots(saved)
+
+
+def score_later_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit on all stored posts, save and reload the model, and score the new
+    posts of the later crawl (ids not stored yet)."""
+    later = read_tweets(spark, table_path(data_dir, "tweet_updates"), schema=schemas.TWEET_UPDATES)
+    return classifier.score_later_posts(tweets_of(spark, data_dir), later, scratch_path(spark, "classifier"))

@@ -168,3 +168,16 @@ def test_compacted_stream_table_reads_the_same(spark):
     assert full == via_snapshot == [("a", 3), ("b", 5), ("c", 1)]
     snap2 = stream_tables.compact(spark, f"{out}/t", ["type_page"], f"{out}/snap2", previous=snap)
     assert rows_of(stream_tables.read_current(spark, f"{out}/t", ["type_page"], snapshot=snap2)) == full
+
+
+def test_saved_classifier_scores_new_posts_of_a_later_crawl(spark):
+    stored = read_tweets(spark, table_path(sf_dir("sf0.01"), "tweets"))
+    later = read_tweets(spark, table_path(sf_dir("sf0.01"), "tweet_updates"), schema=schemas.TWEET_UPDATES)
+    scored = classifier.score_later_posts(stored, later, os.path.join(_fresh("later"), "model"))
+    new_ids = later.join(stored.select("id_tweet"), "id_tweet", "left_anti")
+    labels = (new_ids.where("type_page IS NOT NULL AND Tweet.user IS NOT NULL").groupBy("id_tweet")
+              .agg(F.max((F.lower("type_page") == "misinformation").cast("double")).alias("label")))
+    joined = scored.join(labels, "id_tweet")
+    assert joined.count() == scored.count() == labels.count()
+    auc = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label").evaluate(joined)
+    assert auc >= 0.75
