@@ -42,3 +42,15 @@ def test_tables_can_be_queried_with_sql(spark):
     by_api = read_tweets(spark, table_path(sf_dir("sf0.001"), "tweets")).groupBy(
         F.col("type_page").alias("polarity")).agg(F.count("type_page").alias("tweets"))
     assert rows_of(by_sql) == rows_of(by_api)
+
+
+def test_empty_labels_survive_a_csv_round_trip(spark):
+    # made-up community whose labels include the empty hashtag
+    rows = [(["", "vote"], [f"u{i}" for i in range(25)], 25, "information", 100.0)]
+    communities = spark.createDataFrame(rows, schemas.COMMUNITIES_HASHTAG)
+    frame = exports.chart_rows(communities, "hashtag")
+    path = os.path.join(tempfile.mkdtemp(prefix="run-csv-", dir="/tmp"), "communitiesHashtag99")
+    exports.write_csv(frame, path)
+    back = exports.read_csv(spark, path, frame.schema)
+    assert rows_of(back) == rows_of(frame)
+    assert ("", 0, 25, "information", 100.0) in rows_of(back)
