@@ -61,16 +61,15 @@ def communities(members: DataFrame, pairs: DataFrame, signs: DataFrame, kind: st
     labels_col = f"{kind}s"
     labels = pairs.groupBy("anchor").agg(
         F.sort_array(F.array_union(F.array(F.col("anchor")), F.collect_set("partner"))).alias(labels_col))
-    anchored = members.join(labels.select(F.col("anchor").alias(kind)), kind, "left_semi")
     per_anchor = (
-        anchored.join(signs, "user", "left")
-        .groupBy(F.col(kind).alias("anchor"))
+        members.join(labels, members[kind] == labels["anchor"])
+        .join(signs, "user", "left")
+        .groupBy("anchor", labels_col)
         .agg(F.sort_array(F.collect_list("user")).alias("users"),
              F.sum(F.coalesce(F.col("sign"), F.lit(0))).cast("long").alias("sign_sum"))
     )
     collapsed = (
-        labels.join(per_anchor, "anchor")
-        .groupBy(labels_col, "users")
+        per_anchor.groupBy(labels_col, "users")
         .agg(F.first("sign_sum").alias("sign_sum"))
         .withColumn("size", F.size("users").cast("long"))
     )

@@ -217,7 +217,7 @@ def _signs(tweets: DataFrame) -> DataFrame:
 
 def _communities_of(tweets: DataFrame, kind: str, signs: DataFrame | None = None) -> DataFrame:
     members = _members(tweets, kind)
-    pairs = _materialized(com.overlap_pairs(members, kind))
+    pairs = com.overlap_pairs(members, kind)
     signs = signs if signs is not None else _signs(tweets)
     return com.communities(com.eligible_members(members, kind), pairs, signs, kind)
 
