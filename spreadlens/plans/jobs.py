@@ -38,105 +38,129 @@ def tweets_of(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- account leaning -------------------------------------------------------
 
 def user_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account and rounded friends/followers ratio: posts and the share on each side."""
     return pol.user_polarity(tweets_of(spark, data_dir))
 
 
 def polarized_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Polarity rows with one side above 75% over more than five posts."""
     return pol.polarized_users(pol.user_polarity(tweets_of(spark, data_dir)))
 
 
 def likely_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Polarized accounts followed by more accounts than they follow."""
     return pol.likely_sources(pol.user_polarity(tweets_of(spark, data_dir)))
 
 
 def strong_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Polarized accounts whose rounded friends/followers ratio is 0."""
     return pol.strong_sources(pol.user_polarity(tweets_of(spark, data_dir)))
 
 
 def polarity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per polarity tier and how many lean to each side."""
     return pol.polarity_summary(pol.user_polarity(tweets_of(spark, data_dir)))
 
 
 def user_signs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One leaning sign per account."""
     return pol.user_signs(pol.user_polarity(tweets_of(spark, data_dir)))
 
 
 def likely_source_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hashtags ranked by how many likely-source accounts use them."""
     tweets = tweets_of(spark, data_dir)
     return pol.likely_source_hashtags(tweets, pol.user_polarity(tweets))
 
 
 def cross_source_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts posting on both sides, with post counts on each."""
     return pol.cross_source_users(tweets_of(spark, data_dir))
 
 
 # --- vocabularies ----------------------------------------------------------
 
 def distinct_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sorted distinct raw hashtag texts."""
     return voc.distinct_hashtags(tweets_of(spark, data_dir))
 
 
 def distinct_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sorted distinct raw mentioned handles."""
     return voc.distinct_mentions(tweets_of(spark, data_dir))
 
 
 def hashtag_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of distinct raw hashtag texts."""
     return voc.hashtag_count(tweets_of(spark, data_dir))
 
 
 def mention_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of distinct raw mentioned handles."""
     return voc.mention_count(tweets_of(spark, data_dir))
 
 
 def approx_hashtag_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct raw hashtag texts, estimated from an HLL sketch."""
     return voc.approx_hashtag_count(tweets_of(spark, data_dir))
 
 
 def approx_mention_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct raw mentioned handles, estimated from an HLL sketch."""
     return voc.approx_mention_count(tweets_of(spark, data_dir))
 
 
 def vocabulary_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct raw hashtag and mentioned handle as (kind, value)."""
     return voc.vocabulary(tweets_of(spark, data_dir))
 
 
 # --- source types ----------------------------------------------------------
 
 def source_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw source label, the sorted accounts that posted it."""
     return st.source_audience(tweets_of(spark, data_dir))
 
 
 def source_audience_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per raw source label and account."""
     return st.source_audience_members(tweets_of(spark, data_dir))
 
 
 def tweets_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts per raw source label."""
     return st.tweets_per_source(tweets_of(spark, data_dir))
 
 
 def users_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct author ids per raw source label."""
     return st.users_per_source(tweets_of(spark, data_dir))
 
 
 def source_counts_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts and distinct author ids per raw source label."""
     return st.source_counts(tweets_of(spark, data_dir))
 
 
 def approx_users_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Author ids per raw source label, estimated from HLL sketches."""
     return st.approx_users_per_source(tweets_of(spark, data_dir))
 
 
 def tweets_per_source_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts per UTC day on each side."""
     return st.tweets_per_source_daily(tweets_of(spark, data_dir))
 
 
 # --- entities, groups and reuse ---------------------------------------------
 
 def entity_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per hashtag or mention occurrence with its author."""
     return posts.entity_occurrences(tweets_of(spark, data_dir))
 
 
 def user_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned account names that stand for several raw handles."""
     return posts.user_name_collisions(tweets_of(spark, data_dir))
 
 
@@ -145,54 +169,66 @@ def handle_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hashtag_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts per lower-cased hashtag, for hashtags with more than five."""
     return grp.hashtag_groups(tweets_of(spark, data_dir))
 
 
 def mention_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts per cleaned mentioned handle, for handles with more than five."""
     return grp.mention_groups(tweets_of(spark, data_dir))
 
 
 def hashtag_group_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long form of the hashtag groups."""
     return grp.hashtag_group_members(tweets_of(spark, data_dir))
 
 
 def mention_group_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long form of the mention groups."""
     return grp.mention_group_members(tweets_of(spark, data_dir))
 
 
 def approx_users_per_hashtag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts per hashtag, estimated from HLL sketches."""
     return grp.approx_users_per_hashtag(tweets_of(spark, data_dir))
 
 
 def hashtag_leaning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summed member signs and leaning per hashtag group."""
     tweets = tweets_of(spark, data_dir)
     return grp.group_leaning(grp.hashtag_group_members(tweets),
                              pol.user_signs(pol.user_polarity(tweets)), HASHTAG)
 
 
 def mention_leaning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summed member signs and leaning per mention group."""
     tweets = tweets_of(spark, data_dir)
     return grp.group_leaning(grp.mention_group_members(tweets),
                              pol.user_signs(pol.user_polarity(tweets)), MENTION)
 
 
 def reuse_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per active account, each entity's occurrences as a share of its posts."""
     return reuse.reuse_profile(tweets_of(spark, data_dir))
 
 
 def hashtag_reusers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts repeating a hashtag in at least 50% or 75% of their posts."""
     return reuse.hashtag_reusers(reuse.reuse_profile(tweets_of(spark, data_dir)))
 
 
 def mention_reusers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts repeating a mention in at least 50% or 75% of their posts."""
     return reuse.mention_reusers(reuse.reuse_profile(tweets_of(spark, data_dir)))
 
 
 def suspected_bot_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts repeating a hashtag or a mention, per threshold."""
     return reuse.suspected_bot_counts(reuse.reuse_profile(tweets_of(spark, data_dir)))
 
 
 def suspected_bot_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suspected bots per threshold and leaning sign."""
     tweets = tweets_of(spark, data_dir)
     return reuse.suspected_bot_polarity(reuse.reuse_profile(tweets),
                                         pol.user_signs(pol.user_polarity(tweets)))
@@ -229,38 +265,47 @@ def _both_communities(tweets: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def hashtag_overlap_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hashtag pairs whose smaller audience lies at least 80% in the larger."""
     return com.overlap_pairs(_members(tweets_of(spark, data_dir), HASHTAG), HASHTAG)
 
 
 def hashtag_overlap_pairs_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same pairs with an exact 80% boundary."""
     return com.overlap_pairs(_members(tweets_of(spark, data_dir), HASHTAG), HASHTAG, boundary="exact")
 
 
 def mention_overlap_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mention pairs whose smaller audience lies at least 80% in the larger."""
     return com.overlap_pairs(_members(tweets_of(spark, data_dir), MENTION), MENTION)
 
 
 def hashtag_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hashtag communities: anchor, direct partners, the anchor's accounts, leaning."""
     return _communities_of(tweets_of(spark, data_dir), HASHTAG)
 
 
 def mention_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mention communities: anchor, direct partners, the anchor's accounts, leaning."""
     return _communities_of(tweets_of(spark, data_dir), MENTION)
 
 
 def community_overlap_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matching hashtag and mention communities of equal leaning."""
     return com.overlap_pair_rows(*_both_communities(tweets_of(spark, data_dir)))
 
 
 def merged_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matching communities merged per smaller membership and leaning."""
     return com.merged_communities(*_both_communities(tweets_of(spark, data_dir)))
 
 
 def top_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty largest distinct merged communities."""
     return com.top_communities(merged_communities(spark, data_dir))
 
 
 def community_bot_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suspected bots per merged community."""
     tweets = tweets_of(spark, data_dir)
     merged = com.merged_communities(*_both_communities(tweets))
     bots = reuse.suspected_bots(reuse.reuse_profile(tweets))
@@ -269,11 +314,13 @@ def community_bot_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hashtag_overlap_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected components of the hashtag overlap relation."""
     pairs = hashtag_overlap_pairs(spark, data_dir)
     return components.connected_components(pairs, "anchor", "partner", HASHTAG)
 
 
 def mention_overlap_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected components of the mention overlap relation."""
     pairs = mention_overlap_pairs(spark, data_dir)
     return components.connected_components(pairs, "anchor", "partner", MENTION)
 
@@ -281,36 +328,44 @@ def mention_overlap_components(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- chart exports -----------------------------------------------------------
 
 def hashtag_chart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart rows per hashtag of strongly one-sided communities."""
     return exports.chart_rows(_communities_of(tweets_of(spark, data_dir), HASHTAG), HASHTAG)
 
 
 def hashtag_chart_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart rows per large, fully one-sided hashtag community."""
     return exports.chart_summary(_communities_of(tweets_of(spark, data_dir), HASHTAG), HASHTAG)
 
 
 def mention_chart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart rows per mention of strongly one-sided communities."""
     return exports.chart_rows(_communities_of(tweets_of(spark, data_dir), MENTION), MENTION)
 
 
 def mention_chart_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart rows per large, fully one-sided mention community."""
     return exports.chart_summary(_communities_of(tweets_of(spark, data_dir), MENTION), MENTION)
 
 
 def community_chart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart rows per label of every merged community."""
     return exports.community_chart_rows(merged_communities(spark, data_dir))
 
 
 # --- decoding, merging and saved-table reports --------------------------------
 
 def tweet_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export lines the decoder rejects, with the first reason."""
     return documents.tweet_rejects(read_table(spark, data_dir, "tweet_docs"))
 
 
 def normalize_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export lines decoded into posts in the stored layout."""
     return documents.normalize_tweets(read_table(spark, data_dir, "tweet_docs"))
 
 
 def upsert_tweet_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored posts merged with the later crawl, one row per post id."""
     stored = tweets_of(spark, data_dir)
     fresh = read_tweets(spark, table_path(data_dir, "tweet_updates"), schema=schemas.TWEET_UPDATES)
     return updates.upsert_tweet_updates(stored, fresh)
@@ -376,24 +431,28 @@ def _run_stream(spark: SparkSession, keep, label: str) -> str:
 
 
 def stream_user_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User polarity kept current over posts read as a stream."""
     posts = _tweet_stream(spark, data_dir)
     path = _run_stream(spark, lambda p, c: streams.keep_polarity(posts, p, c), "polarity-stream")
     return streams.current_polarity(spark, path)
 
 
 def stream_hashtag_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hashtag groups kept current over posts read as a stream."""
     posts = _tweet_stream(spark, data_dir)
     path = _run_stream(spark, lambda p, c: streams.keep_hashtag_edges(posts, p, c), "hashtag-stream")
     return streams.current_hashtag_groups(spark, path)
 
 
 def stream_tweets_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts per raw source label kept current over a stream."""
     posts = _tweet_stream(spark, data_dir)
     path = _run_stream(spark, lambda p, c: streams.keep_source_counts(posts, p, c), "source-stream")
     return streams.current_source_counts(spark, path)
 
 
 def stream_daily_source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily counts per side over a stream, with event-time windows."""
     posts = _tweet_stream(spark, data_dir)
     path = _run_stream(spark, lambda p, c: streams.keep_daily_counts(posts, p, c), "daily-stream")
     return streams.current_daily_counts(spark, path)
