@@ -1,12 +1,15 @@
-"""Connected components of an undirected edge list, by label propagation.
-
-Every node starts labelled with the smallest of itself and its neighbours.
-Each round a node takes the smallest label among its neighbours' labels and
-the label of its own label (pointer jumping, which shortens long chains
-geometrically).  Labels only decrease and always name a node of the same
-component, so at the fixed point each component carries its smallest
-member.  Each round is one join and one aggregation; its result is
-written to the shared folder and read back so lineage stays short.
+"""Connected components of an undirected edge list, by alternating
+large-star and small-star steps (Kiveris et al., "Connected Components in
+MapReduce and Beyond", SoCC 2014).
+
+Every step re-attaches a node's neighbours to the smallest node around it:
+the large-star step those larger than the node, the small-star step those
+smaller.  Neither step changes what is connected, and the number of rounds
+is at most O(log^2 n) whatever the shape of the graph, chains included.  At
+the fixed point every node hangs directly on the smallest node of its
+component.  A round is two aggregations and two joins; hub nodes are
+pre-aggregated before the shuffle and their join partitions can be split.
+Each round is written to the shared folder, and the one before is removed.
 """
 
 from __future__ import annotations
@@ -14,39 +17,58 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spreadlens.sources.workspace import materialize
+from spreadlens.sources.workspace import discard, materialize
+
+
+def component_labels(edges: DataFrame, src: str, dst: str) -> DataFrame:
+    """``node, component`` for every node on an edge between two different
+    nodes; ``component`` is the smallest node reachable.
+
+    Nodes may be of any type with an order.  Edges with a null end are
+    ignored; repeated edges and either direction are fine.
+    """
+    a, b = F.col(src), F.col(dst)
+    stars = materialize(
+        edges.where(a != b).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct(), "edges")
+    seen = _fingerprint(stars)
+    while seen[0]:
+        updated = materialize(_small_star(_large_star(stars)), "edges")
+        discard(stars)
+        stars, before, seen = updated, seen, _fingerprint(updated)
+        if seen == before:
+            break
+    return stars.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
+        stars.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
+
 
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Attach every larger neighbour of a node to the smallest node around it."""
+    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    low = both.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low"))
+    return (edges.select(F.col("v").alias("u"), F.col("u").alias("v")).join(low, "u")
+            .select(F.col("v").alias("u"), F.col("low").alias("v")).distinct())
 
-def connected_components(edges: DataFrame, src: str, dst: str, node: str,
-                         max_rounds: int = 100) -> DataFrame:
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Attach a node and its smaller neighbours to the smallest of them."""
+    low = edges.groupBy("u").agg(F.min("v").alias("low"))
+    return (edges.join(low, "u").where(F.col("v") != F.col("low"))
+            .select(F.col("v").alias("u"), F.col("low").alias("v"))
+            .unionByName(low.select("u", F.col("low").alias("v"))).distinct())
+
+
+def _fingerprint(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first())
+
+
+def connected_components(edges: DataFrame, src: str, dst: str, node: str) -> DataFrame:
     """``<node>, component, component_size`` for every node on some edge;
     ``component`` is the smallest node (binary string order) reachable."""
-    both = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-            .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
-            .where(F.col("a") != F.col("b")).distinct())
-    both = materialize(both, "edges")
-    nodes = edges.select(F.col(src).alias("a")).unionByName(edges.select(F.col(dst).alias("a"))).distinct()
-    labels = (nodes.join(both, "a", "left").groupBy("a")
-              .agg(F.least(F.first("a"), F.coalesce(F.min("b"), F.first("a"))).alias("label")))
-    labels = materialize(labels, "labels")
-    for _ in range(max_rounds):
-        neighbour = (both.join(labels.withColumnRenamed("a", "b").withColumnRenamed("label", "nl"), "b")
-                     .groupBy("a").agg(F.min("nl").alias("nl")))
-        jumped = (labels.join(labels.select(F.col("a").alias("label"), F.col("label").alias("jl")), "label", "left")
-                  .select("a", "label", "jl"))
-        updated = (jumped.join(neighbour, "a", "left")
-                   .select("a", F.least("label", F.coalesce("jl", "label"), F.coalesce("nl", "label"))
-                           .alias("new"), "label"))
-        updated = materialize(updated, "labels")
-        changed = updated.where(F.col("new") != F.col("label")).limit(1).count()
-        labels = updated.select("a", F.col("new").alias("label"))
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("long").alias("component_size"))
-    return labels.join(sizes, "label").select(
-        F.col("a").alias(node), F.col("label").alias("component"), "component_size")
+    nodes = edges.select(F.col(src).alias("node")).unionByName(edges.select(F.col(dst).alias("node"))).distinct()
+    labels = (nodes.join(component_labels(edges, src, dst), "node", "left")
+              .select("node", F.coalesce("component", "node").alias("component")))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).cast("long").alias("component_size"))
+    return labels.join(sizes, "component").select(F.col("node").alias(node), "component", "component_size")
 
 
 def components_sql(pairs_sql: str, node: str) -> str:
