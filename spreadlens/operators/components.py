@@ -46,7 +46,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
     low = both.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low"))
     return (edges.select(F.col("v").alias("u"), F.col("u").alias("v")).join(low, "u")
-            .select(F.col("v").alias("u"), F.col("low").alias("v")).distinct())
+            .select(F.col("v").alias("u"), F.col("low").alias("v")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
