@@ -1,9 +1,9 @@
 """Removal of repeated and nearly repeated lines across documents by MinHash.
 
-Lines are compared in lower case with single spaces.  A line's shingles are
-the ``SHINGLE_CHARS`` characters from the start of each word on, and two
-lines count as the same if the Jaccard similarity of their shingle sets is
-at least ``min_similarity``.
+Lines are compared trimmed and in lower case.  A line has one shingle for
+each word: the characters from the start of the word through the third one
+of the second word after it.  Two lines count as the same if the Jaccard
+similarity of their shingle sets is at least ``min_similarity``.
 
 Equal lines are one node however often they occur.  MinHash signatures over
 the shingles are cut into bands, and lines that share a band fall into the
@@ -17,22 +17,26 @@ joined into components, and the first line of each component stays.
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spreadlens.llm.bitmap import hash_filter, may_hold
-from spreadlens.llm.text import normal_line
+from spreadlens.llm.text import let
 from spreadlens.operators.components import component_labels
 from spreadlens.sources.workspace import discard, materialize
 
-SHINGLE_CHARS = 12
 BANDS = 10
 BAND_ROWS = 3
+#: One random order of the hashes for each row of a signature: that of their distance from this number.
+ORDERS = [random.Random(7 * i + 1).getrandbits(31) for i in range(BANDS * BAND_ROWS)]
 
 
 def shingles(line: Column) -> Column:
-    """The characters from each word start on, spaces included."""
-    return F.regexp_extract_all(line, F.lit(rf"(?s)(?<![^ ])(?=(.{{1,{SHINGLE_CHARS}}}))"), F.lit(1))
+    """The hashes of a line's character shingles, as an array of integers."""
+    return let(F.split(line, " "), lambda words: F.transform(
+        words, lambda word, i: F.hash(word, F.get(words, i + 1), F.substring(F.get(words, i + 2), 1, 3))))
 
 
 def numbered_lines(docs: DataFrame, id_col: str, text_col: str, min_chars: int) -> DataFrame:
@@ -40,7 +44,7 @@ def numbered_lines(docs: DataFrame, id_col: str, text_col: str, min_chars: int)
     characters; ``copy`` tells apart texts that share an id."""
     return (docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("copy"),
                         F.posexplode(F.split(text_col, "\n")).alias("line_no", "line"))
-            .withColumn("line", normal_line(F.col("line"))).where(F.length("line") >= min_chars))
+            .withColumn("line", F.lower(F.trim("line"))).where(F.length("line") >= min_chars))
 
 
 def duplicate_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
@@ -68,15 +72,16 @@ def similar_lines(lines: DataFrame, min_similarity: float) -> DataFrame:
     """Edges ``a, b`` between hashes of different lines that are similar,
     enough of them to connect all that a shared band connects."""
     buckets = materialize(signatures(lines), "signatures").select(F.col("hash").alias("a"), F.explode("bands").alias("bucket"))
-    smallest = (buckets.groupBy("bucket").agg(F.min("a").alias("b"), F.max("a").alias("last"))
-                .where(F.col("b") != F.col("last")).drop("last"))
-    stars = materialize(buckets.join(smallest, "bucket").where(F.col("a") != F.col("b")), "candidates")
+    smallest = materialize(buckets.groupBy("bucket").agg(F.min("a").alias("b"), F.max("a").alias("last"))
+                           .where(F.col("b") != F.col("last")).drop("last"), "buckets")
+    stars = materialize(buckets.where(may_hold(hash_filter(smallest.select("bucket")), F.col("bucket")))
+                        .join(smallest, "bucket").where(F.col("a") != F.col("b")), "candidates")
 
     wanted = materialize(stars.select("a").unionByName(stars.select(F.col("b").alias("a"))).distinct(), "wanted")
     sets = materialize(
         lines.withColumn("a", F.xxhash64("line")).where(may_hold(hash_filter(wanted), F.col("a")))
         .join(wanted, "a", "left_semi").groupBy("a").agg(F.first("line").alias("line"))
-        .select("a", F.array_distinct(F.transform(shingles(F.col("line")), lambda s: F.xxhash64(s))).alias("shingles")), "shingles")
+        .select("a", F.array_distinct(shingles(F.col("line"))).alias("shingles")), "shingles")
     discard(wanted)
 
     linked = materialize(verified(stars.select("a", "b").distinct(), sets, min_similarity), "links")
@@ -95,10 +100,9 @@ def similar_lines(lines: DataFrame, min_similarity: float) -> DataFrame:
 def signatures(lines: DataFrame) -> DataFrame:
     """``hash, bands``: each different line with one hash per band of its
     MinHash signature."""
-    lows = [F.min(F.hash("shingle", F.lit(i))).alias(f"low{i}") for i in range(BANDS * BAND_ROWS)]
+    lows = [F.min(F.col("shingle").bitwiseXOR(F.lit(order))).alias(f"low{i}") for i, order in enumerate(ORDERS)]
     bands = [F.xxhash64(F.lit(b), *[f"low{b * BAND_ROWS + r}" for r in range(BAND_ROWS)]) for b in range(BANDS)]
     return (lines.select(F.xxhash64("line").alias("hash"), F.explode(shingles(F.col("line"))).alias("shingle"))
-            .select("hash", F.xxhash64("shingle").alias("shingle"))
             .groupBy("hash").agg(*lows).select("hash", F.array(*bands).alias("bands")))
 
 

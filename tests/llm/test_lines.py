@@ -1,12 +1,12 @@
 import random
-import re
 
 from spreadlens.llm import lines
 
 
 def direct_shingles(line):
-    line = re.sub(r"[\x20\x09-\x0D]+", " ", line).strip(" ").lower()
-    return {line[m.start():m.start() + 12] for m in re.finditer(r"(?:(?<= )|^)(?=.)", line, re.S)} if len(line) >= 20 else None
+    line = line.strip(" ").lower()
+    words = line.split(" ") + ["", ""]
+    return {(w, words[i + 1], words[i + 2][:3]) for i, w in enumerate(words[:-2])} if len(line) >= 20 else None
 
 
 def test_keeps_one_line_of_each_group_of_similar_lines(spark):
@@ -19,7 +19,7 @@ def test_keeps_one_line_of_each_group_of_similar_lines(spark):
         for _ in range(4):
             base = list(base)
             base[rng.randrange(40)] = word()
-            pool.append("  ".join(base).upper() + " ")
+            pool.append(" ".join(base).upper() + " ")
     texts = ["\n".join(rng.choice(pool) for _ in range(rng.randrange(1, 6))) for _ in range(120)] + [None, ""]
     rows = [(i * 3, t, "clash", 0) for i, t in enumerate(texts)] + [(0, texts[0], "clash", 0)]
 
