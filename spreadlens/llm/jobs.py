@@ -6,11 +6,62 @@ table and returns a DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spreadlens.llm import contamination, lines, quality, simhash
+from spreadlens.llm import bpe, chat, contamination, grades, html, lines, quality, simhash, urls, warc
 from spreadlens.sources.tables import read_table
+from spreadlens.sources.workspace import scratch_path
+
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+VOCABULARY = "byte_bpe_50k.tiktoken"
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is accepted, by rule or else by the URL language models."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", F.col("url").alias("address"))
+    judged = urls.judge_urls(pages, URL_RULES, url_col="address")
+    return (pages.join(judged, pages["address"].eqNullSafe(judged["url"]))
+            .select("page_id", "host", "path", "rule", "verdict", "score"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page and its length."""
+    found = html.main_text(read_table(spark, data_dir, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page in bundles and list the records read back from them."""
+    index = warc.write_archives(read_table(spark, data_dir, "pages"), scratch_path(spark, "archives"))
+    return warc.read_records(index).select(F.col("record_id").alias("page_id"), "payload_bytes", F.when(
+        F.col("record_type") == "response", F.sha2("payload", 256)).otherwise(F.col("payload_digest")).alias("payload_digest"),
+        "record_type", "refers_to")
+
+
+def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's number of tokens, with digests of the ids and of the text decoded from them."""
+    vocabulary = bpe.read_vocabulary(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY))
+    docs = read_table(spark, data_dir, "documents")
+    ids = F.col("ids")
+    return (docs.select("doc_id", bpe.encoded(F.col("text"), vocabulary).alias("ids"))
+            .select("doc_id", F.floor(F.octet_length(ids) / 4).cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+                    F.sha2(bpe.decoded(ids, vocabulary), 256).alias("decoded_sha256")))
+
+
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every turn of the conversations with its repaired role and its part of the formatted text."""
+    return chat.format_conversations(read_table(spark, data_dir, "conversations"))
+
+
+def document_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's expected grade, learnt from the rated ones: toxic, poor or good."""
+    docs = read_table(spark, data_dir, "documents")
+    grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
+    rated = docs.select("doc_id", "text").join(read_table(spark, data_dir, "labels").select("doc_id", grade.alias("grade")), "doc_id")
+    return grades.grade_documents(docs, grades.fit_grades(rated, 3))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
