@@ -7,10 +7,12 @@ but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spreadlens.llm import contamination, lines, quality, simhash
+from spreadlens.llm import bpe, contamination, lines, quality, simhash
 from spreadlens.sources.tables import read_table
 from spreadlens.sources.workspace import discard, materialize
 
@@ -37,11 +39,22 @@ def decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     return contamination.drop_contaminated(docs, read_table(spark, data_dir, "benchmark"))
 
 
+def tokenization(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Each document's token ids, by the vocabulary in the folder TOKENIZER_DIR,
+    and whether decoding them gives the text back."""
+    vocabulary = bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    coded = docs.withColumn("token_ids", bpe.encoded(F.col("text"), vocabulary))
+    same = bpe.decoded(F.col("token_ids"), vocabulary) == F.coalesce("text", F.lit(""))
+    return coded.select("doc_id", "lang", "source", F.floor(F.octet_length("token_ids") / 4).alias("n_tokens"), "token_ids",
+                        same.alias("round_trip"))
+
+
 STAGES = [
     ("quality rules", quality_rules),
     ("line dedup", line_dedup),
     ("SimHash near-dedup", near_dedup),
     ("benchmark decontamination", decontamination),
+    ("byte-level BPE", tokenization),
 ]
 
 
