@@ -87,14 +87,24 @@ def similar_lines(lines: DataFrame, min_similarity: float) -> DataFrame:
     linked = materialize(verified(stars.select("a", "b").distinct(), sets, min_similarity), "links")
     labels = component_labels(linked, "a", "b").withColumnRenamed("node", "a")
     group = F.coalesce("component", "a")
+    def grouped(entries: DataFrame) -> DataFrame:
+        return (entries.join(labels, "a", "left").join(sets, "a")
+                .select("bucket", "a", F.coalesce("component", "a").alias("group"), "shingles"))
+
+    unlinked = materialize(stars.join(linked, ["a", "b"], "left_anti").select("bucket", "a"), "unlinked")
     members = (stars.select("bucket", "a").unionByName(stars.select("bucket", F.col("b").alias("a"))).distinct()
-               .join(labels, "a", "left").select("bucket", "a", group.alias("group")))
-    unlinked = (stars.join(linked, ["a", "b"], "left_anti").select("bucket", "a")
-                .join(labels, "a", "left").select("bucket", "a", group.alias("group")))
-    across = (unlinked.join(members.select("bucket", F.col("a").alias("b"), F.col("group").alias("other")), "bucket")
-              .where(F.col("group") != F.col("other"))
-              .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    return linked.unionByName(verified(across, sets, min_similarity))
+               .join(unlinked.select("bucket").distinct(), "bucket", "left_semi"))
+    others = grouped(members).toDF("bucket", "b", "other", "others")
+    across = grouped(unlinked).join(others, "bucket").where(
+        (F.col("group") != F.col("other")) & similar(F.col("shingles"), F.col("others"), min_similarity))
+    return linked.unionByName(across.select("a", "b"))
+
+
+def similar(one: Column, other: Column, min_similarity: float) -> Column:
+    """Whether two sets are similar enough; sizes too different rule it out at once."""
+    shared = F.size(F.array_intersect(one, other))
+    return ((F.least(F.size(one), F.size(other)) >= min_similarity * F.greatest(F.size(one), F.size(other)))
+            & (shared >= min_similarity * (F.size(one) + F.size(other) - shared)))
 
 
 def signatures(lines: DataFrame) -> DataFrame:
@@ -109,9 +119,8 @@ def signatures(lines: DataFrame) -> DataFrame:
 def verified(pairs: DataFrame, sets: DataFrame, min_similarity: float) -> DataFrame:
     """The pairs ``a, b`` whose shingle sets are similar enough."""
     other = sets.select(F.col("a").alias("b"), F.col("shingles").alias("others"))
-    shared = F.size(F.array_intersect("shingles", "others"))
     return (pairs.join(sets, "a").join(other, "b")
-            .where(shared >= min_similarity * (F.size("shingles") + F.size("others") - shared)).select("a", "b"))
+            .where(similar(F.col("shingles"), F.col("others"), min_similarity)).select("a", "b"))
 
 
 def drop_duplicate_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
