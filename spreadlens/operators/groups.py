@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spreadlens.functions import signed_floor_percent
 from spreadlens.operators.posts import HASHTAG, MENTION, hashtag_uses, mention_uses
-from spreadlens.operators.vocabulary import SKETCH_LG_K
+from spreadlens.operators.vocabulary import sketch_estimate
 
 #: A group needs more than five distinct users.
 MIN_GROUP_USERS = 6
@@ -87,8 +87,7 @@ def group_leaning(members: DataFrame, signs: DataFrame, kind: str) -> DataFrame:
 
 def approx_users_per_hashtag(tweets: DataFrame) -> DataFrame:
     """Estimated distinct users per lower-cased hashtag, from HLL sketches."""
-    est = F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.col("user"), SKETCH_LG_K)), F.lit(0))
-    return hashtag_uses(tweets).groupBy(HASHTAG).agg(est.cast("double").alias("users"))
+    return hashtag_uses(tweets).groupBy(HASHTAG).agg(sketch_estimate(F.col("user")).alias("users"))
 
 
 _USER = """regexp_replace(Tweet."user".screenName, '[^a-zA-Z0-9]', '', 'g')"""

@@ -5,7 +5,7 @@ Values are raw here (case, accents, underscores and empty strings kept), so
 from the scan.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Relative standard error target of the approximate counts: about 0.8%
@@ -43,23 +43,26 @@ def mention_count(tweets: DataFrame) -> DataFrame:
     return raw_mentions(tweets).agg(F.count_distinct("mention").cast("long").alias("count"))
 
 
-def _sketch_estimate(col) -> object:
-    """Distinct count from a mergeable HLL sketch.
+def sketch_estimate(col: Column) -> Column:
+    """Distinct count of non-null values from a mergeable HLL sketch.
+
+    The sketch holds hashes of the values, as it would leave out empty strings.
 
     Small inputs stay in the sketch's exact list mode, so counts below a
     few hundred come out exact; large ones carry ~0.8% relative error.
     Partial sketches are merged after the shuffle, so state per key is a few
     kilobytes whatever the data size.
     """
-    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(col, SKETCH_LG_K)), F.lit(0)).cast("double")
+    hashed = F.when(col.isNotNull(), F.xxhash64(col))
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(hashed, SKETCH_LG_K)), F.lit(0)).cast("double")
 
 
 def approx_hashtag_count(tweets: DataFrame) -> DataFrame:
-    return raw_hashtags(tweets).agg(_sketch_estimate(F.col("hashtag")).alias("count"))
+    return raw_hashtags(tweets).agg(sketch_estimate(F.col("hashtag")).alias("count"))
 
 
 def approx_mention_count(tweets: DataFrame) -> DataFrame:
-    return raw_mentions(tweets).agg(_sketch_estimate(F.col("mention")).alias("count"))
+    return raw_mentions(tweets).agg(sketch_estimate(F.col("mention")).alias("count"))
 
 
 def vocabulary(tweets: DataFrame) -> DataFrame:

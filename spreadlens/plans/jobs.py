@@ -421,40 +421,42 @@ def analysis_run_all(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- streams -----------------------------------------------------------------------
 
 def _tweet_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return streams.read_stream(spark, data_dir, schemas.TWEETS, file_glob="tweets.parquet")
+    return streams.read_table_stream(spark, table_path(data_dir, "tweets"), schemas.TWEETS)
 
 
-def _run_stream(spark: SparkSession, keep, label: str) -> str:
-    out = scratch_path(spark, label)
+def _run_stream(spark: SparkSession, keep, label: str, out: str | None) -> str:
+    """Bring the table in ``out`` up to date.  A later run with the same
+    folder goes on where the last one stopped; without one, it starts afresh."""
+    out = out or scratch_path(spark, label)
     stream_tables.run_to_end(keep(f"{out}/table", f"{out}/checkpoint"))
     return f"{out}/table"
 
 
-def stream_user_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_user_polarity(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """User polarity kept current over posts read as a stream."""
     posts = _tweet_stream(spark, data_dir)
-    path = _run_stream(spark, lambda p, c: streams.keep_polarity(posts, p, c), "polarity-stream")
+    path = _run_stream(spark, lambda p, c: streams.keep_polarity(posts, p, c), "polarity-stream", out)
     return streams.current_polarity(spark, path)
 
 
-def stream_hashtag_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hashtag_groups(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Hashtag groups kept current over posts read as a stream."""
     posts = _tweet_stream(spark, data_dir)
-    path = _run_stream(spark, lambda p, c: streams.keep_hashtag_edges(posts, p, c), "hashtag-stream")
+    path = _run_stream(spark, lambda p, c: streams.keep_hashtag_edges(posts, p, c), "hashtag-stream", out)
     return streams.current_hashtag_groups(spark, path)
 
 
-def stream_tweets_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_tweets_per_source(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Posts per raw source label kept current over a stream."""
     posts = _tweet_stream(spark, data_dir)
-    path = _run_stream(spark, lambda p, c: streams.keep_source_counts(posts, p, c), "source-stream")
+    path = _run_stream(spark, lambda p, c: streams.keep_source_counts(posts, p, c), "source-stream", out)
     return streams.current_source_counts(spark, path)
 
 
-def stream_daily_source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_source_counts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Daily counts per side over a stream, with event-time windows."""
     posts = _tweet_stream(spark, data_dir)
-    path = _run_stream(spark, lambda p, c: streams.keep_daily_counts(posts, p, c), "daily-stream")
+    path = _run_stream(spark, lambda p, c: streams.keep_daily_counts(posts, p, c), "daily-stream", out)
     return streams.current_daily_counts(spark, path)
 
 

@@ -38,6 +38,16 @@ def read_stream(spark: SparkSession, folder: str, schema, file_glob: str | None
     return reader.parquet(folder)
 
 
+def read_table_stream(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The rows of a Parquet table as a stream, stored as one file or as a
+    folder of part files, including those that arrive later."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if system.getFileStatus(target).isDirectory():
+        return read_stream(spark, path, schema)
+    return read_stream(spark, path.rpartition("/")[0], schema, file_glob=target.getName())
+
+
 # --- user polarity -------------------------------------------------------------
 
 POLARITY_KEYS = ("user", "friends_followers")

@@ -198,3 +198,9 @@ def test_missing_entity_arrays_give_no_rows(spark):
     df = frame(spark, rows)
     assert rows_of(voc.distinct_hashtags(df)) == []
     assert [plain(r) for r in rows_of(pol.user_polarity(df))] == [("n", 0.0, 100.0, 1, 0.1)]
+
+
+def test_sketches_count_empty_strings(spark):
+    for values in (["", "a"], ["", None], [None], []):
+        df = spark.createDataFrame([(v,) for v in values], "v string")
+        assert df.agg(voc.sketch_estimate(F.col("v"))).first()[0] == len({v for v in values if v is not None})

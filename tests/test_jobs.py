@@ -15,6 +15,7 @@ from spreadlens.operators import classifier
 from spreadlens.operators import groups as grp
 from spreadlens.operators import polarity as pol
 from spreadlens.operators import source_types as st
+from spreadlens.plans import jobs
 from spreadlens.plans import run_all as ra
 from spreadlens.sources import read_tweets, save_table, table_path
 from spreadlens.streaming import analyses as streams
@@ -181,3 +182,17 @@ def test_saved_classifier_scores_new_posts_of_a_later_crawl(spark):
     assert joined.count() == scored.count() == labels.count()
     auc = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label").evaluate(joined)
     assert auc >= 0.75
+
+
+def test_stream_jobs_read_tables_stored_as_folders_and_resume(spark):
+    folder, out = _fresh("parts"), _fresh("kept")
+    tweets = read_tweets(spark, os.path.join(sf_dir("sf0.001"), "tweets.parquet"))
+    half = tweets.where("pmod(id_tweet, 2) = 0")
+    half.repartition(3).write.parquet(f"{folder}/tweets.parquet")
+    for job, batch in ((jobs.stream_user_polarity, pol.user_polarity), (jobs.stream_tweets_per_source, st.tweets_per_source)):
+        assert rows_of(job(spark, folder, f"{out}/{job.__name__}")) == rows_of(batch(half))
+    tweets.where("pmod(id_tweet, 2) <> 0").write.mode("append").parquet(f"{folder}/tweets.parquet")
+    for job, batch in ((jobs.stream_user_polarity, pol.user_polarity), (jobs.stream_tweets_per_source, st.tweets_per_source),
+                       (jobs.stream_hashtag_groups, grp.hashtag_groups),
+                       (jobs.stream_daily_source_counts, st.tweets_per_source_daily)):
+        assert rows_of(job(spark, folder, f"{out}/{job.__name__}")) == rows_of(batch(tweets))
