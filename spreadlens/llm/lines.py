@@ -9,10 +9,11 @@ Equal lines are one node however often they occur.  MinHash signatures over
 the shingles are cut into bands, and lines that share a band fall into the
 same bucket: 10 bands of 3 find a pair at similarity 0.8 with probability
 0.999, and more similar ones nearly always.  Each line is checked against
-the smallest of its bucket; where that check fails, it is checked against
-all members in other components, so no link of a bucket is lost while a
-large bucket of near copies never yields all of its pairs.  Linked lines are
-joined into components, and the first line of each component stays.
+one centre of its bucket, another one in each band, and linked lines are
+joined into components.  Lines still apart from their centre's component are
+checked against all members of other components, so no link of a bucket is
+lost while a large bucket of near copies never yields all of its pairs.  The
+first line of each component stays.
 """
 
 from __future__ import annotations
@@ -42,9 +43,9 @@ def shingles(line: Column) -> Column:
 def numbered_lines(docs: DataFrame, id_col: str, text_col: str, min_chars: int) -> DataFrame:
     """``id, copy, line_no, line`` for every line of at least ``min_chars``
     characters; ``copy`` tells apart texts that share an id."""
-    return (docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("copy"),
-                        F.posexplode(F.split(text_col, "\n")).alias("line_no", "line"))
-            .withColumn("line", F.lower(F.trim("line"))).where(F.length("line") >= min_chars))
+    whole = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("copy"), F.col(text_col).alias("text"))
+    return (whole.select("id", "copy", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).withColumn("line", F.trim("line"))
+            .where(F.length("line") >= min_chars).withColumn("line", F.lower("line")))
 
 
 def duplicate_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
@@ -59,23 +60,25 @@ def duplicate_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     """
     lines = numbered_lines(docs, id_col, text_col, min_chars)
     places = materialize(lines.select("id", "copy", "line_no", F.xxhash64("line").alias("hash")), "lines")
-    labels = component_labels(similar_lines(lines, min_similarity), "a", "b").withColumnRenamed("node", "hash")
-    grouped = (places.join(labels, "hash", "left")
-               .select(F.struct("id", "copy", "line_no").alias("place"), F.coalesce("component", "hash").alias("component")))
+    labels, joined = line_groups(lines, min_similarity)
+    grouped = (places.join(labels.toDF("hash", "group"), "hash", "left").withColumn("group", F.coalesce("group", "hash"))
+               .join(joined.toDF("group", "component"), "group", "left")
+               .select(F.struct("id", "copy", "line_no").alias("place"), F.coalesce("component", "group").alias("component")))
     first = (grouped.groupBy("component").agg(F.min("place").alias("first"), F.max("place").alias("last"))
              .where(F.col("first") != F.col("last")).drop("last"))
     return (grouped.join(first, "component").where(F.col("place") != F.col("first"))
             .groupBy("place.id", "place.copy").agg(F.collect_set("place.line_no").alias("removed")))
 
 
-def similar_lines(lines: DataFrame, min_similarity: float) -> DataFrame:
-    """Edges ``a, b`` between hashes of different lines that are similar,
-    enough of them to connect all that a shared band connects."""
+def line_groups(lines: DataFrame, min_similarity: float) -> tuple[DataFrame, DataFrame]:
+    """Components of similar lines, as two tables ``node, component``: one for
+    the hashes of lines, and one that joins components of the first."""
     buckets = materialize(signatures(lines), "signatures").select(F.col("hash").alias("a"), F.explode("bands").alias("bucket"))
-    smallest = materialize(buckets.groupBy("bucket").agg(F.min("a").alias("b"), F.max("a").alias("last"))
-                           .where(F.col("b") != F.col("last")).drop("last"), "buckets")
-    stars = materialize(buckets.where(may_hold(hash_filter(smallest.select("bucket")), F.col("bucket")))
-                        .join(smallest, "bucket").where(F.col("a") != F.col("b")), "candidates")
+    nearest = F.min(F.col("a").bitwiseXOR(F.col("bucket"))).bitwiseXOR(F.col("bucket"))
+    centres = materialize(buckets.groupBy("bucket").agg(nearest.alias("b"), F.min("a").alias("first"), F.max("a").alias("last"))
+                          .where(F.col("first") != F.col("last")).select("bucket", "b"), "buckets")
+    stars = materialize(buckets.where(may_hold(hash_filter(centres.select("bucket")), F.col("bucket")))
+                        .join(centres, "bucket").where(F.col("a") != F.col("b")), "candidates")
 
     wanted = materialize(stars.select("a").unionByName(stars.select(F.col("b").alias("a"))).distinct(), "wanted")
     sets = materialize(
@@ -84,20 +87,26 @@ def similar_lines(lines: DataFrame, min_similarity: float) -> DataFrame:
         .select("a", F.array_distinct(shingles(F.col("line"))).alias("shingles")), "shingles")
     discard(wanted)
 
-    linked = materialize(verified(stars.select("a", "b").distinct(), sets, min_similarity), "links")
-    labels = component_labels(linked, "a", "b").withColumnRenamed("node", "a")
-    group = F.coalesce("component", "a")
-    def grouped(entries: DataFrame) -> DataFrame:
-        return (entries.join(labels, "a", "left").join(sets, "a")
-                .select("bucket", "a", F.coalesce("component", "a").alias("group"), "shingles"))
+    pairs = stars.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    labels = materialize(component_labels(verified(pairs, sets, min_similarity), "a", "b"), "labels")
+    return labels, component_labels(bridges(stars, labels, sets, min_similarity), "group", "other")
 
-    unlinked = materialize(stars.join(linked, ["a", "b"], "left_anti").select("bucket", "a"), "unlinked")
-    members = (stars.select("bucket", "a").unionByName(stars.select("bucket", F.col("b").alias("a"))).distinct()
-               .join(unlinked.select("bucket").distinct(), "bucket", "left_semi"))
-    others = grouped(members).toDF("bucket", "b", "other", "others")
-    across = grouped(unlinked).join(others, "bucket").where(
-        (F.col("group") != F.col("other")) & similar(F.col("shingles"), F.col("others"), min_similarity))
-    return linked.unionByName(across.select("a", "b"))
+
+def bridges(stars: DataFrame, labels: DataFrame, sets: DataFrame, min_similarity: float) -> DataFrame:
+    """``group, other``: components that a pair of similar lines in one bucket
+    connects.  Lines in the component of their bucket's centre are only
+    compared with those outside it."""
+    group_of = lambda line, name: labels.select(F.col("node").alias(line), F.col("component").alias(name))
+    placed = materialize(
+        stars.join(group_of("a", "group"), "a", "left").join(group_of("b", "main"), "b", "left")
+        .select("bucket", "a", F.coalesce("group", "a").alias("group"), "b", F.coalesce("main", "b").alias("main")), "placed")
+    apart = placed.where(F.col("group") != F.col("main")).select("bucket", "a", "group")
+    members = (placed.select("bucket", "a", "group").unionByName(placed.select("bucket", F.col("b").alias("a"), F.col("main").alias("group")))
+               .distinct().join(apart.select("bucket").distinct(), "bucket", "left_semi"))
+    others = members.join(sets, "a").select("bucket", F.col("group").alias("other"), F.col("shingles").alias("others"))
+    return (apart.join(sets, "a").join(others, "bucket")
+            .where((F.col("group") != F.col("other")) & similar(F.col("shingles"), F.col("others"), min_similarity))
+            .select("group", "other").distinct())
 
 
 def similar(one: Column, other: Column, min_similarity: float) -> Column:
@@ -112,7 +121,8 @@ def signatures(lines: DataFrame) -> DataFrame:
     MinHash signature."""
     lows = [F.min(F.col("shingle").bitwiseXOR(F.lit(order))).alias(f"low{i}") for i, order in enumerate(ORDERS)]
     bands = [F.xxhash64(F.lit(b), *[f"low{b * BAND_ROWS + r}" for r in range(BAND_ROWS)]) for b in range(BANDS)]
-    return (lines.select(F.xxhash64("line").alias("hash"), F.explode(shingles(F.col("line"))).alias("shingle"))
+    return (lines.select(F.xxhash64("line").alias("hash"), "line")
+            .select("hash", F.explode(shingles(F.col("line"))).alias("shingle"))
             .groupBy("hash").agg(*lows).select("hash", F.array(*bands).alias("bands")))
 
 
