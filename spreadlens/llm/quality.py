@@ -99,7 +99,8 @@ def common_lines(rows: DataFrame, max_documents: int) -> DataFrame:
     found in over ``max_documents`` different texts of their ``host``."""
     line = F.col("line")
     lines = materialize(
-        rows.select("id", "host", F.xxhash64("text").alias("copy"), F.explode(F.split("text", "\n")).alias("line"))
+        rows.select("id", "host", F.xxhash64("text").alias("copy"), "text")
+        .select("id", "host", "copy", F.explode(F.split("text", "\n")).alias("line"))
         .select("id", "host", "copy", F.length(F.translate(line, WHITE_SPACE, "")).alias("chars"),
                 line_hash(line).alias("hash"))
         .where(F.col("chars") > 0), "lines")
