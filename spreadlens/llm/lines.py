@@ -12,7 +12,7 @@ same bucket: 10 bands of 3 find a pair at similarity 0.8 with probability
 one centre of its bucket, another one in each band, and linked lines are
 joined into components.  Lines still apart from their centre's component are
 checked against all members of other components, so no link of a bucket is
-lost while a large bucket of near copies never yields all of its pairs.  The
+lost, yet a large bucket of near copies never yields all of its pairs.  The
 first line of each component stays.
 """
 
@@ -94,19 +94,26 @@ def line_groups(lines: DataFrame, min_similarity: float) -> tuple[DataFrame, Dat
 
 def bridges(stars: DataFrame, labels: DataFrame, sets: DataFrame, min_similarity: float) -> DataFrame:
     """``group, other``: components that a pair of similar lines in one bucket
-    connects.  Lines in the component of their bucket's centre are only
-    compared with those outside it."""
+    connects.
+
+    A line outside the component of its bucket's centre needs just one similar
+    line inside it, so that search ends at the first.  What remains are the
+    pairs among the lines outside.
+    """
     group_of = lambda line, name: labels.select(F.col("node").alias(line), F.col("component").alias(name))
     placed = materialize(
         stars.join(group_of("a", "group"), "a", "left").join(group_of("b", "main"), "b", "left")
         .select("bucket", "a", F.coalesce("group", "a").alias("group"), "b", F.coalesce("main", "b").alias("main")), "placed")
-    apart = placed.where(F.col("group") != F.col("main")).select("bucket", "a", "group")
-    members = (placed.select("bucket", "a", "group").unionByName(placed.select("bucket", F.col("b").alias("a"), F.col("main").alias("group")))
-               .distinct().join(apart.select("bucket").distinct(), "bucket", "left_semi"))
-    others = members.join(sets, "a").select("bucket", F.col("group").alias("other"), F.col("shingles").alias("others"))
-    return (apart.join(sets, "a").join(others, "bucket")
-            .where((F.col("group") != F.col("other")) & similar(F.col("shingles"), F.col("others"), min_similarity))
-            .select("group", "other").distinct())
+    apart = materialize(placed.where(F.col("group") != F.col("main")).select("bucket", "a", "group", "main").join(sets, "a"), "apart")
+    inside = (placed.where(F.col("group") == F.col("main")).select("bucket", "a")
+              .unionByName(placed.select("bucket", F.col("b").alias("a")).distinct())
+              .join(apart.select("bucket").distinct(), "bucket", "left_semi").join(sets, "a")
+              .select(F.col("bucket").alias("place"), F.col("shingles").alias("others")))
+    near = similar(F.col("shingles"), F.col("others"), min_similarity)
+    to_main = apart.join(inside, (F.col("bucket") == F.col("place")) & near, "left_semi").select("group", F.col("main").alias("other"))
+    outside = apart.select("bucket", F.col("group").alias("other"), F.col("shingles").alias("others"))
+    among = apart.join(outside, "bucket").where((F.col("group") < F.col("other")) & near).select("group", "other")
+    return to_main.unionByName(among).distinct()
 
 
 def similar(one: Column, other: Column, min_similarity: float) -> Column:
