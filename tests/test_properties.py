@@ -228,3 +228,33 @@ def test_polarity_counts_add_up_and_tiers_nest(spark):
     assert polarity.agg(F.sum("tweets")).first()[0] == eligible.count()
     tiers = [set(rows_of(f(polarity))) for f in (pol.polarized_users, pol.likely_sources, pol.strong_sources)]
     assert tiers[2] <= tiers[1] <= tiers[0]
+
+
+def test_odd_documents_get_their_own_reason(spark):
+    """Documents made up for this test: whole but oddly typed ones, and lines that are not one JSON object."""
+    user = '{"screenName": "ann"}'
+    good = '{"id_tweet": 1, "type_page": "satire", "Tweet": {"user": %s}}' % user
+    cases = {
+        good: None,
+        "\n" + good + " ": None,
+        good.replace('"user"', '"hashtagEntities": {}, "user"'): None,
+        good.replace('"user"', '"userMentionEntities": [5], "user"'): None,
+        good + " and more": "invalid_json",
+        good + good: "invalid_json",
+        good + "," + good: "invalid_json",
+        good + "] {}": "invalid_json",
+        good.replace('"', "'"): "invalid_json",
+        good[:-1]: "invalid_json",
+        "[" + good + "]": "invalid_json",
+        "": "invalid_json",
+        good.replace("1", '"one"'): "no_id",
+        good.replace('"satire"', "null"): "no_type_page",
+        good.replace('{"user": %s}' % user, '"t"'): "no_user",
+        good.replace(user, "null"): "no_user",
+        good.replace(user, "5"): "no_screen_name",
+    }
+    docs = spark.createDataFrame([(c,) for c in cases], "doc string")
+    assert {r.doc: r.reason for r in documents.parse_documents(docs).collect()} == cases
+    accepted = documents.normalize_tweets(docs).collect()
+    assert len(accepted) == 4 and {r.Tweet.user.screenName for r in accepted} == {"ann"}
+    assert [r for r in accepted if r.Tweet.hashtagEntities] == []
