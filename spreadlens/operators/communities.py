@@ -61,12 +61,14 @@ def communities(members: DataFrame, pairs: DataFrame, signs: DataFrame, kind: st
     labels_col = f"{kind}s"
     labels = pairs.groupBy("anchor").agg(
         F.sort_array(F.array_union(F.array(F.col("anchor")), F.collect_set("partner"))).alias(labels_col))
+    anchors = pairs.select(F.col("anchor").alias(kind)).distinct()
     per_anchor = (
-        members.join(labels, members[kind] == labels["anchor"])
+        members.join(anchors, kind, "left_semi")
         .join(signs, "user", "left")
-        .groupBy("anchor", labels_col)
+        .groupBy(F.col(kind).alias("anchor"))
         .agg(F.sort_array(F.collect_list("user")).alias("users"),
              F.sum(F.coalesce(F.col("sign"), F.lit(0))).cast("long").alias("sign_sum"))
+        .join(labels, "anchor")
     )
     collapsed = (
         per_anchor.groupBy(labels_col, "users")
@@ -132,22 +134,24 @@ def merged_communities(hashtag_c: DataFrame, mention_c: DataFrame, boundary: str
     matching pairs, labelled with the union of both sides' prefixed labels.
 
     Labels are unioned per pair, so one pair's labels never leak into
-    another's.  Pairs carry only ids, labels and a SHA-256 key of the
-    smaller member set; each merged community's member array is joined
-    once at the end, never replicated per pair.  Returns
+    another's.  Pairs carry only ids and a SHA-256 key of the smaller member
+    set; labels are joined to the distinct communities behind each key, and
+    each merged community's member array once at the end.  Returns
     ``hashtags_mentions, users, size, polarity``.
     """
     h, h_long = _community_members(hashtag_c, "hashtags", "#", "h")
     m, m_long = _community_members(mention_c, "mentions", "@", "m")
     pairs = (
         _matching_pairs(h_long, m_long, boundary)
-        .join(h.select("hid", "h_labels", "h_ukey", "polarity"), "hid")
-        .join(m.select("mid", "m_labels", "m_ukey"), "mid")
+        .join(h.select("hid", "h_ukey", "polarity"), "hid")
+        .join(m.select("mid", "m_ukey"), "mid")
         .select(F.when(F.col("hashtag_side"), F.col("h_ukey")).otherwise(F.col("m_ukey")).alias("ukey"),
-                "polarity", F.array_union("h_labels", "m_labels").alias("labels"))
+                "polarity", F.explode(F.array("hid", "mid")).alias("cid")).distinct()
     )
-    labels = (pairs.select("ukey", "polarity", F.explode("labels").alias("label")).distinct()
-              .groupBy("ukey", "polarity").agg(F.sort_array(F.collect_list("label")).alias("hashtags_mentions")))
+    side_labels = (h.select(F.col("hid").alias("cid"), F.explode("h_labels").alias("label"))
+                   .unionByName(m.select(F.col("mid").alias("cid"), F.explode("m_labels").alias("label"))))
+    labels = (pairs.join(side_labels, "cid").groupBy("ukey", "polarity")
+              .agg(F.sort_array(F.collect_set("label")).alias("hashtags_mentions")))
     users = (h.select(F.col("h_ukey").alias("ukey"), F.col("h_users").alias("users"))
              .unionByName(m.select(F.col("m_ukey").alias("ukey"), F.col("m_users").alias("users")))
              .join(labels.select("ukey").distinct(), "ukey", "left_semi")
