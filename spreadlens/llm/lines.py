@@ -1,14 +1,16 @@
 """Removal of repeated and nearly repeated lines across documents by MinHash.
 
-Lines are compared trimmed and in lower case.  A line has one shingle for
-each word: the characters from the start of the word through the third one
-of the second word after it.  Two lines count as the same if the Jaccard
-similarity of their shingle sets is at least ``min_similarity``.
+Lines are compared trimmed and in lower case.  A line's shingles are the
+``SHINGLE_CHARS`` characters from every position on, spaces included, and two
+lines count as the same if the Jaccard similarity of their shingle sets is at
+least ``min_similarity``.
 
 Equal lines are one node however often they occur.  MinHash signatures over
 the shingles are cut into bands, and lines that share a band fall into the
 same bucket: 10 bands of 3 find a pair at similarity 0.8 with probability
-0.999, and more similar ones nearly always.  Each line is checked against
+0.999, and more similar ones nearly always.  Short shingles also bring many
+different lines together; a line stays in a bucket only if the set sizes and
+sketches leave a similar line possible there.  Each line is checked against
 one centre of its bucket, another one in each band, and linked lines are
 joined into components.  Lines still apart from their centre's component are
 checked against all members of other components, so no link of a bucket is
@@ -24,20 +26,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spreadlens.llm.bitmap import hash_filter, may_hold
-from spreadlens.llm.text import let
 from spreadlens.operators.components import component_labels
 from spreadlens.sources.workspace import discard, materialize
 
+SHINGLE_CHARS = 5
 BANDS = 10
 BAND_ROWS = 3
 #: One random order of the hashes for each row of a signature: that of their distance from this number.
 ORDERS = [random.Random(7 * i + 1).getrandbits(31) for i in range(BANDS * BAND_ROWS)]
+#: The 64-bit words of a line's sketch, in which each shingle flips one bit.
+SKETCH = [f"sketch{i}" for i in range(8)]
 
 
 def shingles(line: Column) -> Column:
-    """The hashes of a line's character shingles, as an array of integers."""
-    return let(F.split(line, " "), lambda words: F.transform(
-        words, lambda word, i: F.hash(word, F.get(words, i + 1), F.substring(F.get(words, i + 2), 1, 3))))
+    """The different hashes of a line's character shingles; a line shorter than
+    a shingle is one itself."""
+    pattern = rf"(?s)(?=(.{{{SHINGLE_CHARS}}}|\A.{{1,{SHINGLE_CHARS - 1}}}\z))."
+    return F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(pattern), F.lit(1)), lambda s: F.hash(s)))
 
 
 def numbered_lines(docs: DataFrame, id_col: str, text_col: str, min_chars: int) -> DataFrame:
@@ -73,18 +78,18 @@ def duplicate_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
 def line_groups(lines: DataFrame, min_similarity: float) -> tuple[DataFrame, DataFrame]:
     """Components of similar lines, as two tables ``node, component``: one for
     the hashes of lines, and one that joins components of the first."""
-    buckets = materialize(signatures(lines), "signatures").select(F.col("hash").alias("a"), F.explode("bands").alias("bucket"))
+    signed = materialize(signatures(lines), "signatures")
+    buckets = materialize(shared_buckets(signed, min_similarity), "buckets")
+    discard(signed)
     nearest = F.min(F.col("a").bitwiseXOR(F.col("bucket"))).bitwiseXOR(F.col("bucket"))
-    centres = materialize(buckets.groupBy("bucket").agg(nearest.alias("b"), F.min("a").alias("first"), F.max("a").alias("last"))
-                          .where(F.col("first") != F.col("last")).select("bucket", "b"), "buckets")
-    stars = materialize(buckets.where(may_hold(hash_filter(centres.select("bucket")), F.col("bucket")))
-                        .join(centres, "bucket").where(F.col("a") != F.col("b")), "candidates")
+    centres = buckets.groupBy("bucket").agg(nearest.alias("b"))
+    stars = materialize(buckets.join(centres, "bucket").where(F.col("a") != F.col("b")), "candidates")
 
     wanted = materialize(stars.select("a").unionByName(stars.select(F.col("b").alias("a"))).distinct(), "wanted")
     sets = materialize(
         lines.withColumn("a", F.xxhash64("line")).where(may_hold(hash_filter(wanted), F.col("a")))
         .join(wanted, "a", "left_semi").groupBy("a").agg(F.first("line").alias("line"))
-        .select("a", F.array_distinct(shingles(F.col("line"))).alias("shingles")), "shingles")
+        .select("a", shingles(F.col("line")).alias("shingles")), "shingles")
     discard(wanted)
 
     pairs = stars.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
@@ -124,13 +129,34 @@ def similar(one: Column, other: Column, min_similarity: float) -> Column:
 
 
 def signatures(lines: DataFrame) -> DataFrame:
-    """``hash, bands``: each different line with one hash per band of its
-    MinHash signature."""
-    lows = [F.min(F.col("shingle").bitwiseXOR(F.lit(order))).alias(f"low{i}") for i, order in enumerate(ORDERS)]
+    """``hash, size, sketch0, ..., bands``: each different line with the size
+    and sketch of its shingle set and one hash per band of its MinHash signature."""
+    shingle = F.col("shingle")
+    lows = [F.min(shingle.bitwiseXOR(F.lit(order))).alias(f"low{i}") for i, order in enumerate(ORDERS)]
     bands = [F.xxhash64(F.lit(b), *[f"low{b * BAND_ROWS + r}" for r in range(BAND_ROWS)]) for b in range(BANDS)]
-    return (lines.select(F.xxhash64("line").alias("hash"), "line")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(shingle, 3).bitwiseAND(F.lit(63)))
+    sketch = [F.bit_xor(F.when(shingle.bitwiseAND(F.lit(7)) == i, bit).otherwise(F.lit(0).cast("long"))).alias(name)
+              for i, name in enumerate(SKETCH)]
+    return (lines.groupBy(F.xxhash64("line").alias("hash")).agg(F.first("line").alias("line"))
             .select("hash", F.explode(shingles(F.col("line"))).alias("shingle"))
-            .groupBy("hash").agg(*lows).select("hash", F.array(*bands).alias("bands")))
+            .groupBy("hash").agg(F.count("shingle").alias("size"), *sketch, *lows)
+            .select("hash", "size", *SKETCH, F.array(*bands).alias("bands")))
+
+
+def shared_buckets(signed: DataFrame, min_similarity: float) -> DataFrame:
+    """``bucket, a``: the lines of each bucket that may have a similar line in it.
+
+    Each bit in which two sketches differ stands for at least one shingle that
+    only one of the lines has, so no similar pair is ruled out.
+    """
+    rows = signed.select(F.explode("bands").alias("bucket"), F.col("hash").alias("a"), "size", *SKETCH)
+    one, other = (lambda name: F.col(f"one.{name}")), (lambda name: F.col(f"other.{name}"))
+    apart = sum((F.bit_count(one(s).bitwiseXOR(other(s))) for s in SKETCH), F.lit(0))
+    most = (1 - min_similarity) / (1 + min_similarity) * (one("size") + other("size")) + 1e-6
+    return rows.alias("one").join(
+        rows.alias("other"), (one("bucket") == other("bucket")) & (one("a") != other("a"))
+        & (F.least(one("size"), other("size")) >= min_similarity * F.greatest(one("size"), other("size")))
+        & (apart <= most), "left_semi").select("bucket", "a")
 
 
 def verified(pairs: DataFrame, sets: DataFrame, min_similarity: float) -> DataFrame:

@@ -5,8 +5,7 @@ from spreadlens.llm import lines
 
 def direct_shingles(line):
     line = line.strip(" ").lower()
-    words = line.split(" ") + ["", ""]
-    return {(w, words[i + 1], words[i + 2][:3]) for i, w in enumerate(words[:-2])} if len(line) >= 20 else None
+    return {line[i:i + 5] for i in range(len(line) - 4)} if len(line) >= 20 else None
 
 
 def test_keeps_one_line_of_each_group_of_similar_lines(spark):
@@ -43,6 +42,17 @@ def test_keeps_one_line_of_each_group_of_similar_lines(spark):
     assert gone
 
 
+def test_one_changed_character_leaves_a_line_similar(spark):
+    rng = random.Random(3)
+    texts = []
+    for alphabet in ("abcdefghijklmnopqrstuvwxyz    ", "天地玄黄宇宙洪荒日月盈昃辰宿列张寒来暑往秋收冬藏"):  # made-up lines
+        for _ in range(20):
+            line = "x" + "".join(rng.choice(alphabet) for _ in range(78)) + "x"
+            texts += [line, line[:40] + "é" + line[41:]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["doc_id"] for r in lines.drop_duplicate_lines(docs).collect()} == set(range(0, 80, 2))
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert lines.drop_duplicate_lines(docs).collect() == []
