@@ -20,8 +20,6 @@ first line of each component stays.
 
 from __future__ import annotations
 
-import random
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,8 +30,6 @@ from spreadlens.sources.workspace import discard, materialize
 SHINGLE_CHARS = 5
 BANDS = 10
 BAND_ROWS = 3
-#: One random order of the hashes for each row of a signature: that of their distance from this number.
-ORDERS = [random.Random(7 * i + 1).getrandbits(31) for i in range(BANDS * BAND_ROWS)]
 #: The 64-bit words of a line's sketch, in which each shingle flips one bit.
 SKETCH = [f"sketch{i}" for i in range(8)]
 
@@ -130,9 +126,10 @@ def similar(one: Column, other: Column, min_similarity: float) -> Column:
 
 def signatures(lines: DataFrame) -> DataFrame:
     """``hash, size, sketch0, ..., bands``: each different line with the size
-    and sketch of its shingle set and one hash per band of its MinHash signature."""
+    and sketch of its shingle set and one hash per band of its MinHash signature.
+    Each row of the signature has a hash function of its own, seeded by its number."""
     shingle = F.col("shingle")
-    lows = [F.min(shingle.bitwiseXOR(F.lit(order))).alias(f"low{i}") for i, order in enumerate(ORDERS)]
+    lows = [F.min(F.hash(F.lit(i), shingle)).alias(f"low{i}") for i in range(BANDS * BAND_ROWS)]
     bands = [F.xxhash64(F.lit(b), *[f"low{b * BAND_ROWS + r}" for r in range(BAND_ROWS)]) for b in range(BANDS)]
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(shingle, 3).bitwiseAND(F.lit(63)))
     sketch = [F.bit_xor(F.when(shingle.bitwiseAND(F.lit(7)) == i, bit).otherwise(F.lit(0).cast("long"))).alias(name)

@@ -1,5 +1,7 @@
 import random
 
+from pyspark.sql import functions as F
+
 from spreadlens.llm import lines
 
 
@@ -53,6 +55,19 @@ def test_one_changed_character_leaves_a_line_similar(spark):
     assert {r["doc_id"] for r in lines.drop_duplicate_lines(docs).collect()} == set(range(0, 80, 2))
 
 
+def test_short_lines_at_the_threshold_share_a_band(spark):
+    rng = random.Random(5)
+    pairs = []
+    for i in range(3000):
+        text = "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(24))
+        pairs += [(i, text[:22]), (i, text[2:])]  # 16 of 20 shingles are shared
+    table = spark.createDataFrame(pairs, "pair int, line string")
+    bands = lines.signatures(table).select("hash", F.posexplode("bands"))
+    found = (table.withColumn("hash", F.xxhash64("line")).join(bands, "hash").groupBy("pair", "pos")
+             .agg(F.count_distinct("col").alias("n")).where("n = 1").select("pair").distinct().count())
+    assert found >= 0.997 * 3000
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert lines.drop_duplicate_lines(docs).collect() == []
