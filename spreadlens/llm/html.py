@@ -7,8 +7,8 @@ regular expression, the wrapper (Crescenzi, Mecca and Merialdo, "RoadRunner",
 VLDB 2001): where two differ, a run that only one has becomes optional, a run
 that one repeats becomes a repeated group, and a text that differs becomes a
 slot.  The wrapper tells the host's content from its frame: the texts of the
-article element if the host has one, else all slots outside of menus, forms
-and the like.
+article element on pages that have one, else all slots outside of menus,
+forms and the like.
 
 Pages are aligned where they are read; only wrappers, one for each partition
 and host, are shuffled and aligned with each other.
@@ -158,11 +158,12 @@ def texts_of(nodes: tuple[Node, ...]) -> Iterator[Node]:
 
 
 def content_of(wrapper: tuple[Node, ...], pages: int) -> list[str]:
-    """Paths of the texts that are content.  A host with a single page shows
+    """Paths of the texts that are content: those in an article or main element,
+    and the slots, for pages without such texts.  A host with a single page shows
     no difference between slots and fixed texts, so all count as slots."""
     content = {n for n in texts_of(wrapper) if not FRAME.search(n.key) and not PAGE_HEADER.search(n.key)}
     main = {n.key for n in content if MAIN.search(n.key)}
-    return sorted(main or {n.key for n in content if n.text is None or pages == 1})
+    return sorted(main | {n.key for n in content if n.text is None or pages == 1})
 
 
 def packed(wrapper: tuple[Node, ...]) -> str:
@@ -202,8 +203,17 @@ def learn_wrappers(pages: DataFrame) -> DataFrame:
 
 
 @lru_cache(maxsize=4096)
-def _paths(content: tuple[str, ...]) -> frozenset[str]:
-    return frozenset(content)
+def _paths(content: tuple[str, ...]) -> tuple[frozenset[str], frozenset[str]]:
+    """The paths inside article or main elements, and the others."""
+    main = frozenset(p for p in content if MAIN.search(p))
+    return main, frozenset(content) - main
+
+
+def content_texts(page: str | None, content: tuple[str, ...]) -> list[str]:
+    """The page's texts in its article or main element, else those in slots."""
+    main, slots = _paths(content)
+    found = [(key, text) for key, text in blocks(page) if text]
+    return [text for key, text in found if key in main] or [text for key, text in found if key in slots]
 
 
 def main_text(pages: DataFrame, *, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -216,8 +226,7 @@ def main_text(pages: DataFrame, *, id_col: str = "page_id", url_col: str = "url"
     """
     @F.pandas_udf("string")
     def extract(html_text: pd.Series, content: pd.Series) -> pd.Series:
-        return pd.Series([" ".join(text for key, text in blocks(page) if text and key in _paths(tuple(paths)))
-                          for page, paths in zip(html_text, content)], dtype=object)
+        return pd.Series([" ".join(content_texts(page, tuple(paths))) for page, paths in zip(html_text, content)], dtype=object)
 
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"),
                         host_of(F.col(url_col)).alias("host"))

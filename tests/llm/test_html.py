@@ -28,6 +28,12 @@ def test_slots_are_the_content_where_there_is_no_article(spark):
         assert got[i] == " ".join([f"story {i}", *["more"] * (i % 3), *[f"extra {i}"] * (i % 2)])
 
 
+def test_pages_without_an_article_keep_their_text_beside_one_with(spark):
+    rows = [(i, None, page(f"<div class='x'><p>story {i}</p></div>")) for i in range(4)] + [(4, None, page("<article><p>long read</article>"))]
+    got = {r["page_id"]: r["text"] for r in html.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {**{i: f"story {i}" for i in range(4)}, 4: "long read"}
+
+
 def test_wrapper_has_optional_and_repeated_groups():
     one = html.folded("<div><p>a<p>b<p>c</div>")
     two = html.folded("<div><p>a</div><ul><li>z</ul>")
