@@ -49,15 +49,19 @@ FRAME = re.compile(r"<(?:nav|footer|aside|form|menu|dialog|fieldset)\b|[.](?:ads
 PAGE_HEADER = re.compile(r"\A(?:(?!<article|<main).)*<header\b")
 #: Longest run of tokens that is recognised as repeated.
 MAX_RUN = 8
+#: Stands for more than one page.
+SEVERAL = 0
 
 
 class Node(NamedTuple):
     """A token or, with a ``body``, a repeated group.  ``text`` is a hash of a
-    text that has been the same on all pages so far, and None for a slot."""
+    text that has been the same on all pages so far, and None for a slot.
+    ``page`` is a hash of the only page that has shown the text, or SEVERAL."""
     key: str
     text: int | None = None
     body: tuple[Node, ...] = ()
     optional: bool = False
+    page: int = SEVERAL
 
 
 def blocks(page: str | None) -> Iterator[tuple[str, str]]:
@@ -93,11 +97,19 @@ def blocks(page: str | None) -> Iterator[tuple[str, str]]:
     yield from block()
 
 
+@lru_cache(maxsize=65536)
+def in_frame(path: str) -> bool:
+    return bool(FRAME.search(path) or PAGE_HEADER.search(path))
+
+
 def folded(page: str | None) -> tuple[Node, ...]:
     """The page's tokens with repeated runs folded into groups."""
     nodes: list[Node] = []
-    for key, text in blocks(page):
-        nodes.append(Node(key, crc32(text.encode()) if text else None))
+    tokens = [(key, crc32(text.encode()) if text else None) for key, text in blocks(page)]
+    # Copies of a page may differ in their frame.
+    shown = crc32(repr([token for token in tokens if token[1] is not None and not in_frame(token[0])]).encode()) or 1
+    for key, text in tokens:
+        nodes.append(Node(key, text, page=SEVERAL if text is None else shown))
         while fold_last(nodes):
             pass
     return tuple(nodes)
@@ -125,7 +137,8 @@ def group(body: tuple[Node, ...]) -> Node:
 
 def merged(one, other) -> tuple[Node, ...]:
     """Two runs with the same keys as one; texts that differ become slots."""
-    return tuple(a if a == b else Node(a.key, a.text if a.text == b.text else None, merged(a.body, b.body), a.optional or b.optional)
+    return tuple(a if a == b else Node(a.key, a.text if a.text == b.text else None, merged(a.body, b.body), a.optional or b.optional,
+                                       a.page if a.page == b.page else SEVERAL)
                  for a, b in zip(one, other))
 
 
@@ -157,13 +170,16 @@ def texts_of(nodes: tuple[Node, ...]) -> Iterator[Node]:
             yield node
 
 
-def content_of(wrapper: tuple[Node, ...], pages: int) -> list[str]:
+def content_of(wrapper: tuple[Node, ...]) -> list[str]:
     """Paths of the texts that are content: those in an article or main element,
-    and the slots, for pages without such texts.  A host with a single page shows
-    no difference between slots and fixed texts, so all count as slots."""
-    content = {n for n in texts_of(wrapper) if not FRAME.search(n.key) and not PAGE_HEADER.search(n.key)}
-    main = {n.key for n in content if MAIN.search(n.key)}
-    return sorted(main | {n.key for n in content if n.text is None or pages == 1})
+    and the slots, for pages without such texts.  A text that only one page and
+    its copies show counts as a slot; it is frame if different pages share it."""
+    content = [n for n in texts_of(wrapper) if not in_frame(n.key)]
+    pages: dict[tuple[str, int | None], set[int]] = {}
+    for n in content:
+        pages.setdefault((n.key, n.text), set()).add(n.page)
+    shared = {text for text, seen in pages.items() if len(seen) > 1 or SEVERAL in seen}
+    return sorted({n.key for n in content if MAIN.search(n.key) or n.text is None or (n.key, n.text) not in shared})
 
 
 def packed(wrapper: tuple[Node, ...]) -> str:
@@ -172,34 +188,33 @@ def packed(wrapper: tuple[Node, ...]) -> str:
 
 def unpacked(value: str | list) -> tuple[Node, ...]:
     nodes = json.loads(value) if isinstance(value, str) else value
-    return tuple(Node(key, text, unpacked(body), optional) for key, text, body, optional in nodes)
+    return tuple(Node(key, text, unpacked(body), optional, page) for key, text, body, optional, page in nodes)
 
 
 def learn_wrappers(pages: DataFrame) -> DataFrame:
     """``host, content`` from a table of ``host, html``: for each host, the
     paths of the texts that its wrapper marks as content."""
     def infer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found: dict[str, tuple[tuple[Node, ...], int]] = {}
+        found: dict[str, tuple[Node, ...]] = {}
         for batch in batches:
             for host, page in zip(batch["host"], batch["html"]):
                 nodes = folded(page)
-                wrapper, count = found.get(host, (nodes, 0))
-                found[host] = align(wrapper, nodes), count + 1
-        yield pd.DataFrame([(h, packed(w), n) for h, (w, n) in found.items()], columns=["host", "wrapper", "pages"])
+                found[host] = align(found.get(host, nodes), nodes)
+        yield pd.DataFrame([(h, packed(w)) for h, w in found.items()], columns=["host", "wrapper"])
 
     @F.pandas_udf("array<string>")
-    def combine(wrappers: pd.Series, pages: pd.Series) -> pd.Series:
+    def combine(wrappers: pd.Series) -> pd.Series:
         results = []
-        for parts, count in zip(wrappers, pages):
+        for parts in wrappers:
             wrapper = unpacked(parts[0])
             for part in parts[1:]:
                 wrapper = align(wrapper, unpacked(part))
-            results.append(content_of(wrapper, count))
+            results.append(content_of(wrapper))
         return pd.Series(results, dtype=object)
 
-    return (pages.mapInPandas(infer, "host string, wrapper string, pages long").groupBy("host")
-            .agg(F.sort_array(F.collect_set("wrapper")).alias("wrappers"), F.sum("pages").alias("pages"))
-            .select("host", combine("wrappers", "pages").alias("content")))
+    return (pages.mapInPandas(infer, "host string, wrapper string").groupBy("host")
+            .agg(F.sort_array(F.collect_set("wrapper")).alias("wrappers"))
+            .select("host", combine("wrappers").alias("content")))
 
 
 @lru_cache(maxsize=4096)

@@ -34,6 +34,15 @@ def test_pages_without_an_article_keep_their_text_beside_one_with(spark):
     assert got == {**{i: f"story {i}" for i in range(4)}, 4: "long read"}
 
 
+def test_only_texts_that_different_pages_share_are_frame(spark):
+    top = "<div class='top'>Welcome</div>"
+    rows = [(i, "http://copies.com/", page("<div class='x'><p>one story</p></div>", str(i))) for i in range(3)]
+    rows += [(10 + i, "http://d.com/", page(f"{top}<div class='x'><p>story {i}</p>" + "<blockquote>a quote</blockquote>" * (i == 2) + "</div>"))
+             for i in range(4)]
+    got = {r["page_id"]: r["text"] for r in html.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {**{i: "one story" for i in range(3)}, 10: "story 0", 11: "story 1", 12: "story 2 a quote", 13: "story 3"}
+
+
 def test_wrapper_has_optional_and_repeated_groups():
     one = html.folded("<div><p>a<p>b<p>c</div>")
     two = html.folded("<div><p>a</div><ul><li>z</ul>")
