@@ -3,7 +3,9 @@ many documents of the same host share.
 
 A line found in more than ``max_documents`` different texts of one host is
 boilerplate there (menus, notices, licences) and is removed from all of them
-but the one with the smallest id, so that no line is lost altogether.  A
+but one: the one with the smallest id among those that pass the rules on
+length and repetition.  The line is lost only if that one is rejected for
+its other common lines.  A
 document left with less than ``min_kept_share`` of its characters has no
 content of its own and is rejected.  Exact copies of a text count as one, so
 a document is not rejected for having been copied.
@@ -83,10 +85,10 @@ def judge_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                        F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"))
-    common = common_lines(rows, max_documents)
-    stats = rows.select("id", *[c.alias(n) for n, c in text_statistics(F.col("text")).items()])
+    stats = materialize(rows.select("id", *[c.alias(n) for n, c in text_statistics(F.col("text")).items()]), "statistics")
     base_failed = ((F.col("n_words") < min_words)
                    | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")))
+    common = common_lines(rows, stats.where(~base_failed).select("id").distinct(), max_documents)
     left = F.col("word_chars") - F.coalesce("common_chars", F.lit(0))
     return (stats.join(common, "id", "left")
             .select(F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
@@ -94,9 +96,10 @@ def judge_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
                     (~base_failed & (left >= min_kept_share * F.col("word_chars"))).alias("kept"), "common_lines"))
 
 
-def common_lines(rows: DataFrame, max_documents: int) -> DataFrame:
+def common_lines(rows: DataFrame, passed: DataFrame, max_documents: int) -> DataFrame:
     """``id, common_chars, common_lines`` of the documents that hold lines
-    found in over ``max_documents`` different texts of their ``host``."""
+    found in over ``max_documents`` different texts of their ``host``.  The
+    first holder whose ``id`` is in ``passed`` keeps the line."""
     line = F.col("line")
     lines = materialize(
         rows.select("id", "host", F.xxhash64("text").alias("copy"), "text")
@@ -104,10 +107,11 @@ def common_lines(rows: DataFrame, max_documents: int) -> DataFrame:
         .select("id", "host", "copy", F.length(F.translate(line, WHITE_SPACE, "")).alias("chars"),
                 line_hash(line).alias("hash"))
         .where(F.col("chars") > 0), "lines")
-    frequent = (lines.groupBy("host", "hash")
-                .agg(F.count_distinct("copy").alias("texts"), F.min("id").alias("first_id"))
+    frequent = (lines.groupBy("host", "hash").agg(F.count_distinct("copy").alias("texts"))
                 .where(F.col("texts") > max_documents).drop("texts"))
-    return (lines.join(frequent, ["host", "hash"]).where(F.col("id") != F.col("first_id"))
+    held = materialize(lines.join(frequent, ["host", "hash"]), "common-lines")
+    keepers = held.join(passed, "id", "left_semi").groupBy("host", "hash").agg(F.min("id").alias("first_id"))
+    return (held.join(keepers, ["host", "hash"], "left").where(~F.col("id").eqNullSafe(F.col("first_id")))
             .groupBy("id").agg(F.sum("chars").alias("common_chars"), F.collect_set("hash").alias("common_lines")))
 
 

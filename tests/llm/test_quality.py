@@ -41,6 +41,12 @@ def test_common_lines_go_and_depleted_documents_are_rejected(spark):
     assert kept[0] == f"{own(0)}\n{notice} " and kept[1] == own(1)
 
 
+def test_a_common_line_stays_in_a_document_that_is_kept(spark):
+    rows = [(0, "shared notice", "h")] + [(i, " ".join(f"w{i}x{j}" for j in range(60)) + "\nshared notice", "h") for i in range(1, 30)]
+    kept = quality.filter_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert [r["doc_id"] for r in kept if "shared notice" in r["text"]] == [1]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert quality.filter_documents(docs).collect() == []
