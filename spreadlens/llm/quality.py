@@ -20,8 +20,6 @@ from spreadlens.llm.text import WHITE_SPACE, let, normal_line, words
 from spreadlens.sources.workspace import materialize
 
 SYMBOLS = "#*$%&|<>"
-#: Low bits that hold a word's position when windows are sorted by hash.
-POSITION = (1 << 26) - 1
 
 
 def text_statistics(text: Column) -> dict[str, Column]:
@@ -46,21 +44,20 @@ def text_statistics(text: Column) -> dict[str, Column]:
 def _repeated_words(w: Column) -> Column:
     """Words covered by three-word windows that occur twice or more.
 
-    Windows are sorted by hash with their position in the low bits, which puts
-    equal ones side by side; the positions found are sorted again, and each
+    Windows are sorted by hash and position, which puts equal ones side by
+    side; the positions found are sorted again, and each
     covers three words less what the one before already covered.
     """
     hashes = F.transform(F.slice(w, F.lit(1), F.greatest(F.size(w) - 2, F.lit(0))),
                          lambda x, i: F.xxhash64(x, F.get(w, i + 1), F.get(w, i + 2)))
 
     def covered(h: Column) -> Column:
-        keyed = F.sort_array(F.transform(h, lambda x, i: x.bitwiseAND(F.lit(~POSITION)).bitwiseOR(i.cast("long"))))
+        keyed = F.sort_array(F.transform(h, lambda x, i: F.struct(x.alias("hash"), i.cast("long").alias("at"))))
 
         def found(k: Column) -> Column:
-            at = lambda i: F.get(h, F.get(k, i).bitwiseAND(F.lit(POSITION)).cast("int"))
-            repeated = F.filter(k, lambda _, i: F.coalesce((at(i) == at(i + 1)), F.lit(False))
-                                | F.coalesce((i > 0) & (at(i) == at(F.greatest(i - 1, F.lit(0)))), F.lit(False)))
-            return F.sort_array(F.transform(repeated, lambda x: x.bitwiseAND(F.lit(POSITION))))
+            same = lambda x, i: F.coalesce(x["hash"] == F.get(k, i)["hash"], F.lit(False))
+            repeated = F.filter(k, lambda x, i: same(x, i + 1) | ((i > 0) & same(x, F.greatest(i - 1, F.lit(0)))))
+            return F.sort_array(F.transform(repeated, lambda x: x["at"]))
 
         def total(p: Column) -> Column:
             gains = F.transform(p, lambda x, i: F.when(i == 0, F.lit(3).cast("long")).otherwise(

@@ -28,6 +28,12 @@ def test_statistics_match_a_direct_count(spark):
     assert got == {i: direct_statistics(t) for i, t in enumerate(texts)}
 
 
+def test_repeated_windows_are_found_beside_one_with_a_close_hash(spark):
+    text = "a b 1311577 a b 2863090 a b 1311577"  # the hashes of both windows share their first 38 bits
+    docs = spark.createDataFrame([(1, text, "h")], "doc_id long, text string, source string")
+    assert quality.judge_documents(docs).first()["n_repeat_words"] == 6
+
+
 def test_common_lines_go_and_depleted_documents_are_rejected(spark):
     own = lambda i: " ".join(f"w{i}x{j}" for j in range(60))
     notice = " ".join(f"notice{j}" for j in range(55))
