@@ -15,8 +15,11 @@ from spreadlens import schemas
 from spreadlens.operators import classifier
 from spreadlens.operators import communities as com
 from spreadlens.operators import components
+from spreadlens.operators import engagement
 from spreadlens.operators import exports
 from spreadlens.operators import groups as grp
+from spreadlens.operators import mentions
+from spreadlens.operators import origins
 from spreadlens.operators import polarity as pol
 from spreadlens.operators import posts
 from spreadlens.operators import reuse
@@ -234,6 +237,35 @@ def suspected_bot_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
                                         pol.user_signs(pol.user_polarity(tweets)))
 
 
+# --- influence, engagement and origins ----------------------------------------
+
+def mention_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts by influence in the network of who mentions whom."""
+    return mentions.mention_influence(tweets_of(spark, data_dir))
+
+
+def cross_side_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mentions within and between accounts leaning to either side."""
+    tweets = tweets_of(spark, data_dir)
+    return mentions.cross_side_mentions(tweets, pol.user_signs(pol.user_polarity(tweets)))
+
+
+def engagement_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retweets and favourites on both sides, each post in its latest version."""
+    return engagement.engagement_report(_latest_posts(spark, data_dir))
+
+
+def hashtag_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each hashtag caught on, its first accounts and their leaning."""
+    tweets = tweets_of(spark, data_dir)
+    return origins.hashtag_origins(tweets, pol.user_signs(pol.user_polarity(tweets)))
+
+
+def copied_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages that several accounts posted word for word, and who was first."""
+    return origins.copied_messages(tweets_of(spark, data_dir))
+
+
 # --- overlap pairs and communities -------------------------------------------
 
 def _materialized(df: DataFrame) -> DataFrame:
@@ -371,13 +403,16 @@ def upsert_tweet_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return updates.upsert_tweet_updates(stored, fresh)
 
 
+def _latest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per post id after the later crawl, with label, author and engagement only."""
+    fresh = read_tweets(spark, table_path(data_dir, "tweet_updates"), schema=schemas.TWEET_UPDATES)
+    return updates.upsert_tweet_updates(updates.polarity_columns(tweets_of(spark, data_dir)), updates.polarity_columns(fresh))
+
+
 def user_polarity_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the later crawl, recompute polarity and replace the saved
     polarity table; returns the table as saved."""
-    stored = updates.polarity_columns(tweets_of(spark, data_dir))
-    fresh = updates.polarity_columns(
-        read_tweets(spark, table_path(data_dir, "tweet_updates"), schema=schemas.TWEET_UPDATES))
-    polarity = pol.user_polarity(updates.upsert_tweet_updates(stored, fresh))
+    polarity = pol.user_polarity(_latest_posts(spark, data_dir))
     path = scratch_path(spark, "polarity")
     save_table(polarity, path, mode="overwrite")
     return read_saved(spark, path, schemas.POLARITY)

@@ -11,12 +11,13 @@ _ids = itertools.count(1_000_000)
 
 def post(user="a_b", type_page="mainstream", hashtags=(), mentions=(), followers=100, friends=10,
          uid=None, id_tweet=None, post_date=datetime.datetime(2019, 3, 1, 12, 0), tweet_date=None,
-         no_user=False, hashtag_array=True, mention_array=True):
+         no_user=False, hashtag_array=True, mention_array=True,
+         text="made-up text", retweets=0, favourites=0):
     """One row in the stored post layout."""
     user_struct = None if no_user else (
         uid if uid is not None else abs(hash(user)) % 10_000, user.title(), user, "", followers, friends, 0, 0, 0)
     tweet = (
-        "made-up text", "<a href=\"https://apps.example/x\">App</a>", False, False, 0, 0,
+        text, "<a href=\"https://apps.example/x\">App</a>", False, False, favourites, retweets,
         [(h,) for h in hashtags] if hashtag_array else None,
         [(0, m, m) for m in mentions] if mention_array else None,
         user_struct,
