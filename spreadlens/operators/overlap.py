@@ -12,8 +12,12 @@ for Similarity Joins in Data Cleaning", ICDE 2006):
   shares.  Each S probes with such a *prefix* only, chosen among its
   members that occur in the fewest candidate partner sets, so prolific
   accounts rarely probe.
-* Probing yields candidate pairs; each candidate's exact overlap is then
-  counted by an equi-join on ``(partner, user)``.
+* The same bound filters what the probes find.  At most floor(n / 5) of the
+  ``p`` members that probe can be missing from a partner, so a partner that
+  shares fewer than ``p - floor(n / 5)`` of them is dropped.  A longer prefix
+  makes this test sharper; :data:`EXTRA_SHARE` sets how much longer.
+* The exact overlap of the remaining candidates is counted by an equi-join
+  on ``(partner, user)``.
 
 Prefixes are chosen without sorting any set in one task.  Members are
 ranked by (partner-set frequency, hash bucket); one aggregation per set
@@ -27,7 +31,7 @@ rejects.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spreadlens.functions import overlap_passes
@@ -36,6 +40,8 @@ from spreadlens.functions import overlap_passes
 TIE_BUCKETS = 16
 #: Quantile sketch accuracy; its rank error is at most 1 / SKETCH_ACCURACY of a set.
 SKETCH_ACCURACY = 1000
+#: Share of a set that probes beyond what finding every pair needs.
+EXTRA_SHARE = 0.1
 #: Shares of a set at which the rank sketch is read; the smallest one at or
 #: above the needed share is used.  k / n always exceeds 0.2.
 PREFIX_SHARES = (0.202, 0.205, 0.21, 0.22, 0.23, 0.25, 0.27, 0.3, 0.34, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0)
@@ -58,12 +64,9 @@ def containment_pairs(small: DataFrame, large: DataFrame, *, keys: tuple[str, ..
     s = small.select("sid", "user", "ssize", *keys)
     lg = large.select("lid", "user", "lsize", *keys)
 
-    prefix = probe_prefix(s, lg, keys)
-
     size_ok = (F.col("lsize") > F.col("ssize")) if strictly_larger else (F.col("lsize") >= F.col("ssize"))
     cond = size_ok & (F.col("sid") != F.col("lid")) if exclude_same else size_ok
-    candidates = (prefix.join(lg, ["user", *keys]).where(cond)
-                  .select("sid", "lid", "ssize", "lsize").distinct())
+    candidates = candidate_pairs(probe_prefix(s, lg, keys), lg, keys, cond)
 
     shared = (
         s.select("sid", "user").join(candidates, "sid")
@@ -74,6 +77,16 @@ def containment_pairs(small: DataFrame, large: DataFrame, *, keys: tuple[str, ..
     return shared.where(overlap_passes(F.col("ssize"), F.col("overlap"), boundary))
 
 
+def candidate_pairs(prefix: DataFrame, lg: DataFrame, keys: list[str], cond: Column) -> DataFrame:
+    """``sid, lid, ssize, lsize`` of the pairs that share enough of the
+    members that probe."""
+    probes = prefix.groupBy("sid").agg(F.count(F.lit(1)).alias("probes"))
+    return (prefix.join(lg, ["user", *keys]).where(cond)
+            .groupBy("sid", "lid", "ssize", "lsize").agg(F.count(F.lit(1)).alias("found"))
+            .join(probes, "sid").where(F.col("found") >= F.col("probes") - F.floor(F.col("ssize") / 5))
+            .select("sid", "lid", "ssize", "lsize"))
+
+
 def probe_prefix(s: DataFrame, lg: DataFrame, keys: list[str]) -> DataFrame:
     """Members of each ``sid`` set that probe: at least floor(n / 5) + 1 of
     them, preferring members found in the fewest ``lid`` sets."""
@@ -83,7 +96,7 @@ def probe_prefix(s: DataFrame, lg: DataFrame, keys: list[str]) -> DataFrame:
     ranked = s.join(freq, ["user", *keys], "left").withColumn("rk", rank_key)
 
     need = ((F.floor(F.col("ssize") / 5) + 1) / F.col("ssize").cast("double")
-            + F.lit(1.0 / SKETCH_ACCURACY))
+            + F.lit(EXTRA_SHARE + 1.0 / SKETCH_ACCURACY))
     shares = F.array(*[F.lit(x) for x in PREFIX_SHARES])
     slot = F.least(F.size(F.filter(shares, lambda x: x < need)) + 1, F.lit(len(PREFIX_SHARES)))
     cutoff = (ranked.groupBy("sid", "ssize")

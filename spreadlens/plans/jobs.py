@@ -4,10 +4,15 @@
 ``tweet_docs.parquet`` and ``tweet_updates.parquet``.  Each function returns
 a lazy DataFrame; jobs whose definition includes saving a table and reading
 it back write under the session's shared checkpoint folder.
+
+Report jobs also log their totals (logger ``spreadlens.reports``, level INFO);
+the totals are only computed if somebody listens.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +38,16 @@ from spreadlens.sources import (documents, materialize, read_saved, read_table,
 from spreadlens.streaming import analyses as streams
 from spreadlens.streaming import tables as stream_tables
 
+reports = logging.getLogger("spreadlens.reports")
+
+
+def _report(title: str, totals: DataFrame, limit: int = 20) -> None:
+    """Log the first rows of a small table of totals."""
+    if reports.isEnabledFor(logging.INFO):
+        for row in totals.limit(limit).collect():
+            reports.info("%s: %s", title, ", ".join(f"{name} {value}" for name, value in row.asDict().items()))
+
+
 def tweets_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored posts of ``data_dir``."""
     return read_tweets(spark, table_path(data_dir, "tweets"))
@@ -114,8 +129,11 @@ def approx_mention_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vocabulary_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct raw hashtag and mentioned handle as (kind, value)."""
-    return voc.vocabulary(tweets_of(spark, data_dir))
+    """Every distinct raw hashtag and mentioned handle as (kind, value);
+    reports how many there are of each."""
+    found = voc.vocabulary(tweets_of(spark, data_dir))
+    _report("distinct values", found.groupBy("kind").count())
+    return found
 
 
 # --- source types ----------------------------------------------------------
@@ -141,8 +159,11 @@ def users_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_counts_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Posts and distinct author ids per raw source label."""
-    return st.source_counts(tweets_of(spark, data_dir))
+    """Posts and distinct author ids per raw source label; reports both listings."""
+    found = st.source_counts(tweets_of(spark, data_dir))
+    _report("posts per source", found.select("type_page", "tweets"))
+    _report("users per source", found.select("type_page", "users"))
+    return found
 
 
 def approx_users_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -409,12 +430,12 @@ def _latest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return updates.upsert_tweet_updates(updates.polarity_columns(tweets_of(spark, data_dir)), updates.polarity_columns(fresh))
 
 
-def user_polarity_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the later crawl, recompute polarity and replace the saved
-    polarity table; returns the table as saved."""
-    polarity = pol.user_polarity(_latest_posts(spark, data_dir))
-    path = scratch_path(spark, "polarity")
-    save_table(polarity, path, mode="overwrite")
+def user_polarity_after_updates(spark: SparkSession, data_dir: str, saved: str | None = None) -> DataFrame:
+    """Merge the later crawl, recompute polarity and replace the polarity
+    table at ``saved`` (by default a new one under the shared folder);
+    returns the table as saved."""
+    path = saved or scratch_path(spark, "polarity")
+    save_table(pol.user_polarity(_latest_posts(spark, data_dir)), path, mode="overwrite")
     return read_saved(spark, path, schemas.POLARITY)
 
 
@@ -425,8 +446,10 @@ def _saved(spark: SparkSession, df: DataFrame, label: str, schema) -> DataFrame:
 
 
 def polarity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three tier listings, read from a saved polarity table."""
+    """The three tier listings, read from a saved polarity table; reports each
+    tier's total and how many lean to either side."""
     saved = _saved(spark, pol.user_polarity(tweets_of(spark, data_dir)), "polarity", schemas.POLARITY)
+    _report("accounts", pol.polarity_summary(saved))
     return pol.polarity_tiers(saved)
 
 

@@ -9,9 +9,9 @@ from spreadlens.sources.tables import (
     table_path,
     table_exists,
 )
-from spreadlens.sources.workspace import discard, materialize, scratch_path, shared_root
+from spreadlens.sources.workspace import discard, materialize, path_exists, scratch_path, shared_root
 
 __all__ = [
     "read_saved", "read_table", "read_tweets", "register_views", "save_table", "table_path",
-    "table_exists", "discard", "materialize", "scratch_path", "shared_root",
+    "table_exists", "discard", "materialize", "path_exists", "scratch_path", "shared_root",
 ]

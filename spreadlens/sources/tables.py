@@ -26,12 +26,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_tweets(spark: SparkSession, path: str, fmt: str = "parquet",
+def read_tweets(spark: SparkSession, path: str | None = None, fmt: str = "parquet",
                 schema: StructType = schemas.TWEETS, **options: str) -> DataFrame:
     """Read posts from ``path`` in format ``fmt`` with the declared schema.
 
     ``fmt`` may be any Spark source (``parquet``, ``json``, ``orc`` or a
-    connector's short name); ``options`` pass through to the reader.  For
+    connector's short name); ``options`` pass through to the reader.  A
+    connector that finds its data by options (address, database, collection)
+    needs no ``path``, so one job can read several collections.  For
     document-store dumps in extended JSON, use
     :func:`spreadlens.sources.documents.normalize_tweets` instead.
     """

@@ -42,7 +42,8 @@ def test_run_all_resumes_and_never_appends(spark):
     out = _fresh("resumed")
     first = rows_of(ra.run_all(spark, tweets, out, outputs=["polarity", "hashtagsgroup"]))
     assert [r[0] for r in first] == sorted(["polarity", "hashtagsgroup"])
-    # a stop in the middle of the next output leaves a partial folder behind
+    # a stop in the middle of the next output leaves a begun, partial folder behind
+    ra.AnalysisRun(spark, tweets, out).begin("tables/mentionsgroup")
     spark.createDataFrame([("partial",)], "junk string").write.parquet(f"{out}/tables/mentionsgroup")
     seen = []
     resumed = rows_of(ra.run_all(spark, tweets, out, on_output=lambda o, n, skipped: seen.append((o, skipped))))
@@ -56,6 +57,48 @@ def test_run_all_resumes_and_never_appends(spark):
     assert sorted(n for o, n in straight if o == "communities") == sorted([table_rows, chart_rows])
 
 
+def test_run_all_rebuilds_what_other_posts_or_tables_change(spark):
+    tweets = read_tweets(spark, table_path(sf_dir("sf0.001"), "tweets"))
+    out, charts = _fresh("rerun"), ["communitiesHashtag99"]
+
+    def redone(posts):
+        seen = []
+        ra.run_all(spark, posts, out, charts, on_output=lambda o, n, skipped: seen.append((o, skipped)))
+        return {o.split("/")[1] for o, skipped in seen if not skipped}
+
+    everything = {"polarity", "hashtagsgroup", "communitiesHashtag", "communitiesHashtag99"}
+    assert redone(tweets) == everything
+    assert redone(tweets.repartition(3)) == set()
+    ra.AnalysisRun(spark, tweets, out).write("tables/hashtagsgroup")
+    assert redone(tweets) == {"communitiesHashtag", "communitiesHashtag99"}
+    assert redone(tweets.where("type_page <> 'satire'")) == everything
+
+
+def test_run_all_leaves_foreign_tables_alone(spark):
+    out = _fresh("foreign")
+    spark.range(3).write.parquet(f"{out}/tables/fonts")
+    with pytest.raises(FileExistsError):
+        ra.run_all(spark, read_tweets(spark, table_path(sf_dir("sf0.001"), "tweets")), out, ["fonts"])
+    assert spark.read.parquet(f"{out}/tables/fonts").count() == 3
+
+
+def test_later_crawl_replaces_the_saved_polarity_table(spark):
+    saved = os.path.join(_fresh("polarity"), "polarity")
+    save_table(jobs.user_polarity(spark, sf_dir("sf0.001")), saved)
+    before = rows_of(spark.read.parquet(saved))
+    after = rows_of(jobs.user_polarity_after_updates(spark, sf_dir("sf0.001"), saved))
+    assert rows_of(spark.read.parquet(saved)) == after != before
+
+
+def test_chart_exports_write_every_chart_in_full(spark):
+    """The files hold the rows of their queries, with labels unchanged."""
+    got = {r["export"]: r["rows"] for r in jobs.chart_exports(spark, sf_dir("odd")).collect()}
+    queries = {"communitiesHashtag99": jobs.hashtag_chart_rows, "communitiesHashtagMin": jobs.hashtag_chart_summary,
+               "communitiesMention99": jobs.mention_chart_rows, "communitiesMentionMin": jobs.mention_chart_summary,
+               "communities": jobs.community_chart_rows}
+    assert got == {name: query(spark, sf_dir("odd")).count() for name, query in queries.items()}
+
+
 def _split_into_files(spark, scale, parts):
     """Copy the post table into ``parts`` files holding consecutive slices
     of the rows in stored (arrival) order, written one after another."""

@@ -242,6 +242,7 @@ def test_odd_documents_get_their_own_reason(spark):
         good + " and more": "invalid_json",
         good + good: "invalid_json",
         good + "," + good: "invalid_json",
+        good + ',"end of line"]': "invalid_json",
         good + "] {}": "invalid_json",
         good.replace('"', "'"): "invalid_json",
         good[:-1]: "invalid_json",

@@ -21,6 +21,16 @@ def test_posts_survive_a_json_round_trip(spark):
     assert rows_of(pol.user_polarity(again)) == rows_of(pol.user_polarity(tweets))
 
 
+def test_two_collections_with_reader_options_in_one_job(spark):
+    tweets = read_tweets(spark, table_path(sf_dir("odd"), "tweets"))
+    folder = tempfile.mkdtemp(prefix="run-json-", dir="/tmp")
+    tweets.write.option("compression", "gzip").json(f"{folder}/posts")
+    tweets.limit(5).write.option("lineSep", ";;").mode("append").json(f"{folder}/posts")
+    first = read_tweets(spark, f"{folder}/posts", fmt="json", pathGlobFilter="*.gz")
+    second = read_tweets(spark, f"{folder}/posts", fmt="json", pathGlobFilter="*.json", lineSep=";;")
+    assert first.count() == tweets.count() and rows_of(second) == rows_of(tweets.limit(5))
+
+
 def test_chart_rows_survive_a_csv_round_trip(spark):
     # made-up communities; labels joined with a trailing space
     rows = [(["alpha", "beta"], [f"u{i}" for i in range(25)], 25, "misinformation", -100.0),
