@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spreadlens.llm import bpe, chat, contamination, grades, html, lines, quality, simhash, urls, warc
+from spreadlens.llm import bpe, chat, contamination, grades, html, jaccard, lines, quality, simhash, urls, warc
 from spreadlens.sources.tables import read_table
 from spreadlens.sources.workspace import scratch_path
 
@@ -89,3 +89,8 @@ def duplicate_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = docs.select("doc_id", F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).cast("long").alias("n_lines"))
     return counts.join(found, "doc_id", "left").select(
         "doc_id", "n_lines", F.coalesce(F.size("removed_lines"), F.lit(0)).cast("long").alias("n_removed"), "removed_lines")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of word shingles and the group of similar documents it belongs to."""
+    return jaccard.similar_documents(read_table(spark, data_dir, "documents"))
