@@ -47,6 +47,15 @@ def features(text: Column) -> Column:
         F.transform(F.array_distinct(F.split(shapes, GAP)), slot(2))))
 
 
+def draw_rated(ratings: DataFrame, *, id_col: str = "doc_id", max_rows: int = 10_000) -> DataFrame:
+    """At most ``max_rows`` rows of a table of ratings, drawn by a hash of the id.
+
+    Join texts to these rather than to all ratings: the draw reads no text, and
+    its bound lets every task have a copy.
+    """
+    return F.broadcast(ratings.where(F.col("grade").isNotNull()).orderBy(F.xxhash64(id_col), id_col, "grade").limit(max_rows))
+
+
 def fit_grades(rated: DataFrame, grades: int, *, max_rows: int = 10_000, penalty: float = 1e-6) -> GradeModel:
     """Fit on a table of ``text`` and ``grade`` (0 to ``grades - 1``).
 

@@ -60,7 +60,8 @@ def document_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's expected grade, learnt from the rated ones: toxic, poor or good."""
     docs = read_table(spark, data_dir, "documents")
     grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
-    rated = docs.select("doc_id", "text").join(read_table(spark, data_dir, "labels").select("doc_id", grade.alias("grade")), "doc_id")
+    ratings = read_table(spark, data_dir, "labels").select("doc_id", grade.alias("grade"))
+    rated = docs.select("doc_id", "text").join(grades.draw_rated(ratings), "doc_id")
     return grades.grade_documents(docs, grades.fit_grades(rated, 3))
 
 

@@ -5,7 +5,8 @@ Lines are compared trimmed and in lower case.  A line's shingles are the
 lines count as the same if the Jaccard similarity of their shingle sets is at
 least ``min_similarity``.
 
-Equal lines are one node however often they occur.  MinHash signatures over
+Equal lines are one node however often they occur.  Short lines, under
+``min_chars`` characters, only count as the same if they are equal.  MinHash signatures over
 the shingles are cut into bands, and lines that share a band fall into the
 same bucket: 10 bands of 3 find a pair at similarity 0.8 with probability
 0.999, and more similar ones nearly always.  Short shingles also bring many
@@ -41,12 +42,12 @@ def shingles(line: Column) -> Column:
     return F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(pattern), F.lit(1)), lambda s: F.hash(s)))
 
 
-def numbered_lines(docs: DataFrame, id_col: str, text_col: str, min_chars: int) -> DataFrame:
-    """``id, copy, line_no, line`` for every line of at least ``min_chars``
-    characters; ``copy`` tells apart texts that share an id."""
+def numbered_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``id, copy, line_no, line`` for every line that is not blank; ``copy``
+    tells apart texts that share an id."""
     whole = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("copy"), F.col(text_col).alias("text"))
     return (whole.select("id", "copy", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).withColumn("line", F.trim("line"))
-            .where(F.length("line") >= min_chars).withColumn("line", F.lower("line")))
+            .where(F.col("line") != "").withColumn("line", F.lower("line")))
 
 
 def duplicate_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
@@ -55,13 +56,13 @@ def duplicate_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     document that has any.
 
     The first line of a component, by id and position, stays; the others go.
-    Lines under ``min_chars`` characters are never removed, as they repeat by
-    chance.  Null and empty texts have no lines.  Rows that repeat id and text
+    Lines under ``min_chars`` characters have too few shingles to be compared by
+    them and go only if they are equal.  Null and empty texts have no lines.  Rows that repeat id and text
     count as one document.
     """
-    lines = numbered_lines(docs, id_col, text_col, min_chars)
+    lines = numbered_lines(docs, id_col, text_col)
     places = materialize(lines.select("id", "copy", "line_no", F.xxhash64("line").alias("hash")), "lines")
-    labels, joined = line_groups(lines, min_similarity)
+    labels, joined = line_groups(lines.where(F.length("line") >= min_chars), min_similarity)
     grouped = (places.join(labels.toDF("hash", "group"), "hash", "left").withColumn("group", F.coalesce("group", "hash"))
                .join(joined.toDF("group", "component"), "group", "left")
                .select(F.struct("id", "copy", "line_no").alias("place"), F.coalesce("component", "group").alias("component")))
@@ -127,9 +128,12 @@ def similar(one: Column, other: Column, min_similarity: float) -> Column:
 def signatures(lines: DataFrame) -> DataFrame:
     """``hash, size, sketch0, ..., bands``: each different line with the size
     and sketch of its shingle set and one hash per band of its MinHash signature.
-    Each row of the signature has a hash function of its own, seeded by its number."""
+    Each half of a 64-bit hash, seeded by its number, orders the shingles for one
+    row of the signature."""
     shingle = F.col("shingle")
-    lows = [F.min(F.hash(F.lit(i), shingle)).alias(f"low{i}") for i in range(BANDS * BAND_ROWS)]
+    halves = lambda h: (h.bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned(h, 32))
+    lows = [F.min(half).alias(f"low{2 * i + k}") for i in range(BANDS * BAND_ROWS // 2)
+            for k, half in enumerate(halves(F.xxhash64(F.lit(i), shingle)))]
     bands = [F.xxhash64(F.lit(b), *[f"low{b * BAND_ROWS + r}" for r in range(BAND_ROWS)]) for b in range(BANDS)]
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(shingle, 3).bitwiseAND(F.lit(63)))
     sketch = [F.bit_xor(F.when(shingle.bitwiseAND(F.lit(7)) == i, bit).otherwise(F.lit(0).cast("long"))).alias(name)
@@ -143,10 +147,14 @@ def signatures(lines: DataFrame) -> DataFrame:
 def shared_buckets(signed: DataFrame, min_similarity: float) -> DataFrame:
     """``bucket, a``: the lines of each bucket that may have a similar line in it.
 
-    Each bit in which two sketches differ stands for at least one shingle that
-    only one of the lines has, so no similar pair is ruled out.
+    Buckets with a single line are dropped before any sketch is shuffled.  Each
+    bit in which two sketches differ stands for at least one shingle that only one
+    of the lines has, so no similar pair is ruled out.
     """
-    rows = signed.select(F.explode("bands").alias("bucket"), F.col("hash").alias("a"), "size", *SKETCH)
+    entries = signed.select(F.explode("bands").alias("bucket"), F.col("hash").alias("a")).repartition("bucket")
+    several = entries.groupBy("bucket").agg(F.min("a").alias("low"), F.max("a").alias("high")).where(F.col("low") != F.col("high"))
+    rows = materialize(entries.join(several.select("bucket"), "bucket"), "shared").join(
+        signed.select(F.col("hash").alias("a"), "size", *SKETCH), "a")
     one, other = (lambda name: F.col(f"one.{name}")), (lambda name: F.col(f"other.{name}"))
     apart = sum((F.bit_count(one(s).bitwiseXOR(other(s))) for s in SKETCH), F.lit(0))
     most = (1 - min_similarity) / (1 + min_similarity) * (one("size") + other("size")) + 1e-6

@@ -22,6 +22,13 @@ def test_held_out_grades(spark):
     assert sum(r["kept"] == (g == 2) for r, g in held_out) > 285
 
 
+def test_draw_is_bounded_and_repeatable(spark):
+    ratings = spark.createDataFrame([(i, i % 3 if i % 5 else None) for i in range(500)], "doc_id long, grade int")
+    drawn = {tuple(r) for r in grades.draw_rated(ratings, max_rows=40).collect()}
+    assert len(drawn) == 40 and all(i % 3 == g and i % 5 for i, g in drawn)
+    assert drawn == {tuple(r) for r in grades.draw_rated(ratings.repartition(7), max_rows=40).collect()}
+
+
 def test_nothing_rated(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     model = grades.fit_grades(docs.withColumn("grade", F.lit(None).cast("int")), 3)

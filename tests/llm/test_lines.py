@@ -7,7 +7,7 @@ from spreadlens.llm import lines
 
 def direct_shingles(line):
     line = line.strip(" ").lower()
-    return {line[i:i + 5] for i in range(len(line) - 4)} if len(line) >= 20 else None
+    return {line[i:i + 5] for i in range(len(line) - 4)} if len(line) >= 20 else {line} if line else None
 
 
 def test_keeps_one_line_of_each_group_of_similar_lines(spark):
