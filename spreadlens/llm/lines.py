@@ -77,7 +77,6 @@ def line_groups(lines: DataFrame, min_similarity: float) -> tuple[DataFrame, Dat
     the hashes of lines, and one that joins components of the first."""
     signed = materialize(signatures(lines), "signatures")
     buckets = materialize(shared_buckets(signed, min_similarity), "buckets")
-    discard(signed)
     nearest = F.min(F.col("a").bitwiseXOR(F.col("bucket"))).bitwiseXOR(F.col("bucket"))
     centres = buckets.groupBy("bucket").agg(nearest.alias("b"))
     stars = materialize(buckets.join(centres, "bucket").where(F.col("a") != F.col("b")), "candidates")
@@ -91,33 +90,57 @@ def line_groups(lines: DataFrame, min_similarity: float) -> tuple[DataFrame, Dat
 
     pairs = stars.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     labels = materialize(component_labels(verified(pairs, sets, min_similarity), "a", "b"), "labels")
-    return labels, component_labels(bridges(stars, labels, sets, min_similarity), "group", "other")
+    return labels, component_labels(bridges(stars, labels, sets, signed, min_similarity), "group", "other")
 
 
-def bridges(stars: DataFrame, labels: DataFrame, sets: DataFrame, min_similarity: float) -> DataFrame:
+def bridges(stars: DataFrame, labels: DataFrame, sets: DataFrame, signed: DataFrame, min_similarity: float) -> DataFrame:
     """``group, other``: components that a pair of similar lines in one bucket
     connects.
 
     A line outside the component of its bucket's centre needs just one similar
     line inside it, so that search ends at the first.  What remains are the
-    pairs among the lines outside.
+    pairs among the lines outside.  Shingles are only fetched for lines that
+    the sketches leave a partner.
     """
     group_of = lambda line, name: labels.select(F.col("node").alias(line), F.col("component").alias(name))
+    sketches = signed.select(F.col("hash").alias("a"), "size", *SKETCH)
     placed = materialize(
         stars.join(group_of("a", "group"), "a", "left").join(group_of("b", "main"), "b", "left")
         .select("bucket", "a", F.coalesce("group", "a").alias("group"), "b", F.coalesce("main", "b").alias("main")), "placed")
-    apart = materialize(placed.where(F.col("group") != F.col("main")).select("bucket", "a", "group", "main").join(sets, "a"), "apart")
+    apart = materialize(placed.where(F.col("group") != F.col("main")).select("bucket", "a", "group", "main").join(sketches, "a"), "apart")
     inside = (placed.where(F.col("group") == F.col("main")).select("bucket", "a")
               .unionByName(placed.select("bucket", F.col("b").alias("a")).distinct())
-              .join(apart.select("bucket").distinct(), "bucket", "left_semi").join(sets, "a")
-              .select(F.col("bucket").alias("place"), F.col("shingles").alias("others")))
+              .join(apart.select("bucket").distinct(), "bucket", "left_semi").join(sketches, "a"))
+
     near = similar(F.col("shingles"), F.col("others"), min_similarity)
-    to_main = apart.join(inside, (F.col("bucket") == F.col("place")) & near, "left_semi").select("group", F.col("main").alias("other"))
-    outside = apart.select("bucket", F.col("group").alias("other"), F.col("shingles").alias("others"))
-    among = apart.join(outside, "bucket").where((F.col("group") < F.col("other")) & near).select("group", "other")
+    likely = materialize(with_partner(apart, inside, F.lit(True), min_similarity), "likely")
+    members = (with_partner(inside, likely, F.lit(True), min_similarity).select("bucket", "a").join(sets, "a")
+               .select(F.col("bucket").alias("place"), F.col("shingles").alias("others")))
+    to_main = (likely.select("bucket", "a", "group", "main").join(sets, "a")
+               .join(members, (F.col("bucket") == F.col("place")) & near, "left_semi").select("group", F.col("main").alias("other")))
+
+    outside = materialize(with_partner(apart, apart, F.col("one.group") != F.col("other.group"), min_similarity)
+                          .select("bucket", "a", "group").join(sets, "a"), "outside")
+    others = outside.select("bucket", F.col("group").alias("other"), F.col("shingles").alias("others"))
+    among = outside.join(others, "bucket").where((F.col("group") < F.col("other")) & near).select("group", "other")
     return to_main.unionByName(among).distinct()
 
 
+def with_partner(rows: DataFrame, partners: DataFrame, cond: Column, min_similarity: float) -> DataFrame:
+    """The rows with a partner in their bucket that sizes and sketches allow.
+
+    Each bit in which two sketches differ stands for at least one shingle that
+    only one of the lines has, so no similar pair is ruled out.
+    """
+    one, other = (lambda name: F.col(f"one.{name}")), (lambda name: F.col(f"other.{name}"))
+    apart = sum((F.bit_count(one(s).bitwiseXOR(other(s))) for s in SKETCH), F.lit(0))
+    most = (1 - min_similarity) / (1 + min_similarity) * (one("size") + other("size")) + 1e-6
+    return rows.alias("one").join(
+        partners.alias("other"), (one("bucket") == other("bucket")) & (one("a") != other("a")) & cond
+        & (F.least(one("size"), other("size")) >= min_similarity * F.greatest(one("size"), other("size")))
+        & (apart <= most), "left_semi")
+
+
 def similar(one: Column, other: Column, min_similarity: float) -> Column:
     """Whether two sets are similar enough; sizes too different rule it out at once."""
     shared = F.size(F.array_intersect(one, other))
@@ -147,21 +170,13 @@ def signatures(lines: DataFrame) -> DataFrame:
 def shared_buckets(signed: DataFrame, min_similarity: float) -> DataFrame:
     """``bucket, a``: the lines of each bucket that may have a similar line in it.
 
-    Buckets with a single line are dropped before any sketch is shuffled.  Each
-    bit in which two sketches differ stands for at least one shingle that only one
-    of the lines has, so no similar pair is ruled out.
+    Buckets with a single line are dropped before any sketch is shuffled.
     """
     entries = signed.select(F.explode("bands").alias("bucket"), F.col("hash").alias("a")).repartition("bucket")
     several = entries.groupBy("bucket").agg(F.min("a").alias("low"), F.max("a").alias("high")).where(F.col("low") != F.col("high"))
     rows = materialize(entries.join(several.select("bucket"), "bucket"), "shared").join(
         signed.select(F.col("hash").alias("a"), "size", *SKETCH), "a")
-    one, other = (lambda name: F.col(f"one.{name}")), (lambda name: F.col(f"other.{name}"))
-    apart = sum((F.bit_count(one(s).bitwiseXOR(other(s))) for s in SKETCH), F.lit(0))
-    most = (1 - min_similarity) / (1 + min_similarity) * (one("size") + other("size")) + 1e-6
-    return rows.alias("one").join(
-        rows.alias("other"), (one("bucket") == other("bucket")) & (one("a") != other("a"))
-        & (F.least(one("size"), other("size")) >= min_similarity * F.greatest(one("size"), other("size")))
-        & (apart <= most), "left_semi").select("bucket", "a")
+    return with_partner(rows, rows, F.lit(True), min_similarity).select("bucket", "a")
 
 
 def verified(pairs: DataFrame, sets: DataFrame, min_similarity: float) -> DataFrame:
