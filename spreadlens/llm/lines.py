@@ -114,10 +114,12 @@ def bridges(stars: DataFrame, labels: DataFrame, sets: DataFrame, signed: DataFr
 
     near = similar(F.col("shingles"), F.col("others"), min_similarity)
     likely = materialize(with_partner(apart, inside, F.lit(True), min_similarity), "likely")
-    members = (with_partner(inside, likely, F.lit(True), min_similarity).select("bucket", "a").join(sets, "a")
-               .select(F.col("bucket").alias("place"), F.col("shingles").alias("others")))
-    to_main = (likely.select("bucket", "a", "group", "main").join(sets, "a")
-               .join(members, (F.col("bucket") == F.col("place")) & near, "left_semi").select("group", F.col("main").alias("other")))
+    # A component's lines are compared once, not in every bucket that they share.
+    members = (with_partner(inside, likely, F.lit(True), min_similarity).select("bucket", "a")
+               .join(likely.select("bucket", F.col("main").alias("component")).distinct(), "bucket").select("component", "a").distinct()
+               .join(sets, "a").select("component", F.col("shingles").alias("others")))
+    to_main = (likely.select("a", "group", "main").distinct().join(sets, "a")
+               .join(members, (F.col("main") == F.col("component")) & near, "left_semi").select("group", F.col("main").alias("other")))
 
     outside = materialize(with_partner(apart, apart, F.col("one.group") != F.col("other.group"), min_similarity)
                           .select("bucket", "a", "group").join(sets, "a"), "outside")
