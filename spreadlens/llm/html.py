@@ -46,6 +46,10 @@ MAIN = re.compile(r"<(article|main)\b")
 FRAME = re.compile(r"<(?:nav|footer|aside|form|menu|dialog|fieldset)\b|[.](?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|"
                    r"cookies?|disqus|footer|menu|modal|nav\w*|newsletter|notices?|pagination|popup|promo\w*|related|replies|respond|share|"
                    r"sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?=[.<#]|\Z)")
+#: Elements whose classes describe the page or its article, such as "has-sidebar", and not a part to leave out.
+WHOLE = re.compile(r"<(body|main|article)\b[^<#]*")
+#: Words that mark an article as a reader's comment.
+READERS = re.compile(r"[.](?:comments?|replies|reply|respond|disqus)(?=[.<#]|\Z)")
 PAGE_HEADER = re.compile(r"\A(?:(?!<article|<main).)*<header\b")
 #: Longest run of tokens that is recognised as repeated.
 MAX_RUN = 8
@@ -99,6 +103,8 @@ def blocks(page: str | None) -> Iterator[tuple[str, str]]:
 
 @lru_cache(maxsize=65536)
 def in_frame(path: str) -> bool:
+    """Whether the path leads into a part without content."""
+    path = WHOLE.sub(lambda element: element[0] if READERS.search(element[0]) and element[1] == "article" else f"<{element[1]}", path)
     return bool(FRAME.search(path) or PAGE_HEADER.search(path))
 
 

@@ -20,6 +20,15 @@ def test_articles_without_their_frame(spark):
     assert got[13] == ("long " * 50_000).strip()
 
 
+def test_classes_of_the_page_do_not_hide_its_article(spark):
+    """Classes of the body or the article may name parts that the page has."""
+    body = lambda i: (f"<body class='has-sidebar nav-open'><div class='sidebar'>links</div><main class='menu-below'><article class='social-policy'><p>story {i}</p>"
+                      "<article class='comment'><p>nice</p></article></article></main></body>")
+    rows = [(i, "http://e.com/", body(i)) for i in range(3)]
+    got = {r["page_id"]: r["text"] for r in html.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"story {i}" for i in range(3)}
+
+
 def test_slots_are_the_content_where_there_is_no_article(spark):
     rows = [(i, "http://c.com/", page(f"<div class='top'>Welcome to our site</div><div class='x'><p>story {i}</p>"
                                       + "<p>more</p>" * (i % 3) + "</div>" + "<div class='y'>extra %d</div>" % i * (i % 2))) for i in range(6)]
