@@ -17,14 +17,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spreadlens import schemas
+from spreadlens.operators import activity
 from spreadlens.operators import classifier
 from spreadlens.operators import communities as com
 from spreadlens.operators import components
+from spreadlens.operators import coordination
 from spreadlens.operators import engagement
 from spreadlens.operators import exports
 from spreadlens.operators import groups as grp
 from spreadlens.operators import mentions
 from spreadlens.operators import origins
+from spreadlens.operators import overview
 from spreadlens.operators import polarity as pol
 from spreadlens.operators import posts
 from spreadlens.operators import reuse
@@ -32,6 +35,7 @@ from spreadlens.operators import source_types as st
 from spreadlens.operators import updates
 from spreadlens.operators import vocabulary as voc
 from spreadlens.operators.posts import HASHTAG, MENTION
+from spreadlens.plans.refresh import refresh
 from spreadlens.plans.run_all import run_all
 from spreadlens.sources import (documents, materialize, read_saved, read_table, read_tweets,
                                 save_table, scratch_path, table_path)
@@ -287,6 +291,28 @@ def copied_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return origins.copied_messages(tweets_of(spark, data_dir))
 
 
+def posting_rhythm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How evenly, how fast and how much around the clock each active account posts."""
+    return activity.posting_rhythm(tweets_of(spark, data_dir))
+
+
+def weekly_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leading hashtags of each week, with their users of the week before."""
+    return activity.weekly_top_hashtags(tweets_of(spark, data_dir))
+
+
+def coordinated_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of accounts that push nearly the same mix of hashtags and mentions."""
+    return coordination.coordinated_accounts(reuse.reuse_profile(tweets_of(spark, data_dir)))
+
+
+def account_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activity, leaning, likely source, suspected bot, communities and influence of each account."""
+    tweets = tweets_of(spark, data_dir)
+    return overview.account_overview(tweets, _materialized(pol.user_polarity(tweets)), reuse.reuse_profile(tweets),
+                                     com.merged_communities(*_both_communities(tweets)), mentions.mention_influence(tweets))
+
+
 # --- overlap pairs and communities -------------------------------------------
 
 def _materialized(df: DataFrame) -> DataFrame:
@@ -476,6 +502,15 @@ def analysis_run_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_all(spark, tweets_of(spark, data_dir), scratch_path(spark, "analysis"))
 
 
+def analysis_refresh(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Take in the raw export and the later crawl, then bring every saved
+    table and chart file in ``out`` up to date (by default a fresh folder
+    under the shared one)."""
+    later = read_tweets(spark, table_path(data_dir, "tweet_updates"), schema=schemas.TWEET_UPDATES)
+    return refresh(spark, tweets_of(spark, data_dir), read_table(spark, data_dir, "tweet_docs"), later,
+                   out or scratch_path(spark, "refresh"))
+
+
 # --- streams -----------------------------------------------------------------------
 
 def _tweet_stream(spark: SparkSession, data_dir: str) -> DataFrame:
