@@ -30,79 +30,95 @@ from pyspark.sql import functions as F
 #: contractions, letters, digits, other symbols, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces and states kept per worker process; all are dropped when one limit is reached.
-MAX_PIECES = 200_000
+MAX_PIECES = 400_000
 MAX_STATES = 250_000
 
 
-class State:
-    """``branches`` are ``(pending tokens, token before the open one, open bytes)``."""
-
-    __slots__ = ("branches", "final", "next")
-
-    def __init__(self, branches: tuple) -> None:
-        self.branches = branches
-        self.final = next(tokens for tokens, _, opened in branches if not opened)
-        self.next: dict[int, tuple[State, tuple[int, ...]]] = {}
-
-
 class Transducer:
-    """Encodes pieces of text by the merge ranks of a vocabulary."""
+    """Encodes pieces of text by the merge ranks of a vocabulary.
+
+    States, tokens and nodes of the vocabulary's prefix tree are numbers, which
+    keeps the tables small and spares the garbage collector.  A state stands for
+    its branches ``(pending tokens, token before the open one, node of the open
+    one)``; in the last branch no token is open.
+    """
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
-        self.prefixes = {token[:n] for token in ranks for n in range(1, len(token) + 1)}
-        self.neighbours: dict[tuple[bytes, bytes], bool] = {}
+        self.tokens = {rank: token for token, rank in ranks.items()}
+        self.children: dict[int, int] = {}
+        self.token_at = [-1]
+        for token, rank in ranks.items():
+            node = 0
+            for byte in token:
+                node = self.children.setdefault(node << 8 | byte, len(self.token_at))
+                if node == len(self.token_at):
+                    self.token_at.append(-1)
+            self.token_at[node] = rank
         self.parts: dict[bytes, list[bytes]] = {}
+        self.neighbours: dict[tuple[int, int], bool] = {}
         self.reset()
 
     def reset(self) -> None:
-        self.start = State((((), b"", b""),))
-        self.states = {self.start.branches: self.start}
+        start = (((), -1, 0),)
+        self.branches = [start]
+        self.states = {start: 0}
+        self.next: dict[int, tuple[int, tuple[int, ...]]] = {}
         self.neighbours.clear()
 
     def encode(self, piece: bytes) -> list[int]:
         if len(self.states) > MAX_STATES:
             self.reset()
-        state, tokens = self.start, []
+        state, tokens, known = 0, [], self.next
         for byte in piece:
-            state, emitted = state.next.get(byte) or self.step(state, byte)
+            state, emitted = known.get(state << 8 | byte) or self.step(state, byte)
             if emitted:
                 tokens += emitted
-        return tokens + list(state.final)
+        return tokens + list(self.branches[state][-1][0])
 
-    def step(self, state: State, byte: int) -> tuple[State, tuple[int, ...]]:
+    def step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
         """Build the transition of ``state`` on ``byte``."""
-        branches = [(tokens, before, longer) for tokens, before, opened in state.branches
-                    if (longer := opened + bytes((byte,))) in self.prefixes]
-        branches.append(next(((*tokens, self.ranks[opened]), opened, b"") for tokens, before, opened in branches
-                             if opened in self.ranks and self.adjacent(before, opened)))
-        emitted = commonprefix([tokens for tokens, _, _ in branches])
-        rest = tuple((tokens[len(emitted):], before, opened) for tokens, before, opened in branches)
-        state.next[byte] = reached = (self.states.setdefault(rest, None) or self.add(rest), tuple(emitted))
-        return reached
-
-    def add(self, branches: tuple) -> State:
-        self.states[branches] = state = State(branches)
-        return state
-
-    def adjacent(self, before: bytes, token: bytes) -> bool:
-        """Whether BPE leaves the two tokens side by side.
-
-        Undoes the merges next to the boundary, latest first.  If the parts
+        branches, closed = [], None
+        for tokens, before, node in self.branches[state]:
+            node = self.children.get(node << 8 | byte)
+            if node:
+                branches.append((tokens, before, node))
+                token = self.token_at[node]
+                if closed is None and token >= 0 and self.adjacent(before, token):
+                    closed = ((*tokens, token), token, 0)
+        branches.append(closed)
+        emitted = branches[0][0] and commonprefix([tokens for tokens, _, _ in branches])
+        if emitted:
+            branches = [(tokens[len(emitted):], before, node) for tokens, before, node in branches]
+        reached = self.states.setdefault(tuple(branches), len(self.branches))
+        if reached == len(self.branches):
+            self.branches.append(tuple(branches))
+        self.next[state << 8 | byte] = found = (reached, emitted)
+        return found
+
+    def adjacent(self, before: int, token: int) -> bool:
+        """Whether BPE leaves the two tokens side by side; any token may come first (after -1)."""
+        if before < 0:
+            return True
+        found = self.neighbours.get((before, token))
+        if found is None:
+            found = self.neighbours[before, token] = self.stay_apart(self.tokens[before], self.tokens[token])
+        return found
+
+    def stay_apart(self, left: bytes, right: bytes) -> bool:
+        """Undoes the merges next to the boundary, latest first.  If the parts
         that meet there could have merged sooner than what was undone, they
         would have.  Of equal ranks, the left merge comes first.
         """
-        if (before, token) not in self.neighbours:
-            left, right, until, meets = before, token, len(self.ranks), True
-            while meets and (len(left) > 1 or len(right) > 1):
-                meets = self.ranks.get(left + right, until) >= until
-                undo_left = len(left) > 1 and (len(right) < 2 or self.ranks[left] > self.ranks[right])
-                if undo_left:
-                    until, left = self.ranks[left], self.halves(left)[1]
-                else:
-                    until, right = self.ranks[right] + 1, self.halves(right)[0]
-            self.neighbours[before, token] = not before or meets and self.ranks.get(left + right, until) >= until
-        return self.neighbours[before, token]
+        until = len(self.ranks)
+        while len(left) > 1 or len(right) > 1:
+            if self.ranks.get(left + right, until) < until:
+                return False
+            if len(left) > 1 and (len(right) < 2 or self.ranks[left] > self.ranks[right]):
+                until, left = self.ranks[left], self.halves(left)[1]
+            else:
+                until, right = self.ranks[right] + 1, self.halves(right)[0]
+        return self.ranks.get(left + right, until) >= until
 
     def halves(self, token: bytes) -> list[bytes]:
         """The two parts whose merge makes the token."""
@@ -131,7 +147,7 @@ class Pieces(dict):
     def __missing__(self, piece: str) -> bytes:
         if len(self) > MAX_PIECES:
             self.clear()
-        self[piece] = ids = b"".join(i.to_bytes(4, "little") for i in self.transducer.encode(piece.encode()))
+        self[piece] = ids = array("I", self.transducer.encode(piece.encode())).tobytes()
         return ids
 
 
@@ -179,7 +195,8 @@ def encoded(text: Column, vocabulary: bytes, split: str = SPLIT) -> Column:
         own = tokenizer(vocabulary, split)
         return pd.Series([own.encode(t or "") for t in texts], dtype=object)
 
-    return encode(text)
+    # Keeps Spark from encoding again for every expression that reads the result.
+    return encode.asNondeterministic()(text)
 
 
 def decoded(ids: Column, vocabulary: bytes) -> Column:
