@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 #: contractions, letters, digits, other symbols, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces and states kept per worker process; all are dropped when one limit is reached.
-MAX_PIECES = 400_000
+MAX_PIECES = 200_000
 MAX_STATES = 250_000
 
 
@@ -195,8 +195,7 @@ def encoded(text: Column, vocabulary: bytes, split: str = SPLIT) -> Column:
         own = tokenizer(vocabulary, split)
         return pd.Series([own.encode(t or "") for t in texts], dtype=object)
 
-    # Keeps Spark from encoding again for every expression that reads the result.
-    return encode.asNondeterministic()(text)
+    return encode(text)
 
 
 def decoded(ids: Column, vocabulary: bytes) -> Column:
@@ -208,3 +207,17 @@ def decoded(ids: Column, vocabulary: bytes) -> Column:
         return pd.Series([own.decode(v or b"") for v in values], dtype=object)
 
     return decode(ids)
+
+
+def round_trip(text: Column, vocabulary: bytes, split: str = SPLIT) -> Column:
+    """A struct of the token ids, as :func:`encoded` gives them, and the text
+    ``decoded`` from them again.  One worker process does both, and each text
+    is encoded once."""
+
+    @F.pandas_udf("ids binary, decoded string")
+    def code(texts: pd.Series) -> pd.DataFrame:
+        own = tokenizer(vocabulary, split)
+        ids = [own.encode(t or "") for t in texts]
+        return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series(map(own.decode, ids), dtype=object)})
+
+    return code(text)

@@ -45,10 +45,10 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     """Every document's number of tokens, with digests of the ids and of the text decoded from them."""
     vocabulary = bpe.read_vocabulary(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY))
     docs = read_table(spark, data_dir, "documents")
-    ids = F.col("ids")
-    return (docs.select("doc_id", bpe.encoded(F.col("text"), vocabulary).alias("ids"))
+    ids = F.col("coded.ids")
+    return (docs.select("doc_id", bpe.round_trip(F.col("text"), vocabulary).alias("coded"))
             .select("doc_id", F.floor(F.octet_length(ids) / 4).cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
-                    F.sha2(bpe.decoded(ids, vocabulary), 256).alias("decoded_sha256")))
+                    F.sha2("coded.decoded", 256).alias("decoded_sha256")))
 
 
 def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,4 +54,7 @@ def test_columns(spark):
     ids = docs.select("doc_id", bpe.encoded(docs.text, vocabulary).alias("ids"))
     assert {r[0]: r[1] for r in ids.select("doc_id", bpe.decoded(ids.ids, vocabulary)).collect()} == {
         i: t or "" for i, t in enumerate(ODD)}
-    assert ids.limit(0).collect() == []
+    both = docs.select("doc_id", bpe.round_trip(docs.text, vocabulary).alias("c")).select("doc_id", "c.ids", "c.decoded")
+    assert {r[0]: r[2] for r in both.collect()} == {i: t or "" for i, t in enumerate(ODD)}
+    assert both.select("doc_id", "ids").exceptAll(ids).count() == 0
+    assert ids.limit(0).collect() == both.limit(0).collect() == []
