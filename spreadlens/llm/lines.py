@@ -8,12 +8,12 @@ least ``min_similarity``.
 Equal lines are one node however often they occur.  Short lines, under
 ``min_chars`` characters, only count as the same if they are equal.  MinHash signatures over
 the shingles are cut into bands, and lines that share a band fall into the
-same bucket: 10 bands of 3 find a pair at similarity 0.8 with probability
+same bucket: 14 bands of 4 find a pair at similarity 0.8 with probability
 0.999, and more similar ones nearly always.  Short shingles also bring many
-different lines together; a line stays in a bucket only if the set sizes and
-sketches leave a similar line possible there.  Each line is checked against
-one centre of its bucket, another one in each band, and linked lines are
-joined into components.  Lines still apart from their centre's component are
+different lines together; a line stays in a bucket only if its signature agrees
+there with another one about as often as those of similar lines do.  Each line
+is checked against one centre of its bucket, another one in each band, and
+linked lines are joined into components.  Lines still apart from their centre's component are
 checked against all members of other components, so no link of a bucket is
 lost, yet a large bucket of near copies never yields all of its pairs.  The
 first line of each component stays.
@@ -21,6 +21,11 @@ first line of each component stays.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,17 +34,48 @@ from spreadlens.operators.components import component_labels
 from spreadlens.sources.workspace import discard, materialize
 
 SHINGLE_CHARS = 5
-BANDS = 10
-BAND_ROWS = 3
-#: The 64-bit words of a line's sketch, in which each shingle flips one bit.
-SKETCH = [f"sketch{i}" for i in range(8)]
-
-
-def shingles(line: Column) -> Column:
-    """The different hashes of a line's character shingles; a line shorter than
-    a shingle is one itself."""
-    pattern = rf"(?s)(?=(.{{{SHINGLE_CHARS}}}|\A.{{1,{SHINGLE_CHARS - 1}}}\z))."
-    return F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(pattern), F.lit(1)), lambda s: F.hash(s)))
+BANDS = 14
+#: Rows of a band: 16 bits of each, so that a band fills a 64-bit number.
+BAND_ROWS = 4
+#: The 64-bit words of a line's sketch: the last 4 bits of every row of its signature.
+SKETCH = [f"sketch{i}" for i in range(-(-BANDS // 4))]
+#: One odd factor per row; the products order the shingles.
+FACTORS = np.random.default_rng(5).integers(0, 1 << 31, BANDS * BAND_ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+#: Characters whose hashes are ordered at once, few enough for a processor's cache.
+CHUNK_CHARS = 1 << 16
+
+
+def shingle_sets(lines: list[str]) -> list[np.ndarray]:
+    """The different hashes of each line's character shingles; a line shorter
+    than a shingle is one itself."""
+    if not lines:
+        return []
+    lines = [line.ljust(SHINGLE_CHARS, "\0") for line in lines]
+    hashes, firsts = shingle_hashes(lines, np.cumsum([len(line) for line in lines]))
+    return [np.unique(part) for part in np.split(hashes.view(np.int32), firsts[1:])]
+
+
+def with_shingles(texts: DataFrame) -> DataFrame:
+    """``a, shingles, parity``: each line's shingle set, and 512 bits of which
+    every shingle flips one."""
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sets = shingle_sets(batch["line"].tolist())
+            bits = [np.packbits(np.bincount(x & 511, minlength=512) & 1).view(np.int64) for x in sets]
+            yield pd.DataFrame({"a": batch["a"], "shingles": pd.Series(sets, batch.index, object), "parity": pd.Series(bits, batch.index, object)})
+
+    return texts.select("a", "line").mapInPandas(cut, "a long, shingles array<int>, parity array<long>")
+
+
+def similar_texts(one: Column, other: Column, min_similarity: float) -> Column:
+    """Whether the shingle sets of two lines are similar enough."""
+    @F.pandas_udf("boolean")
+    def near(one: pd.Series, other: pd.Series) -> pd.Series:
+        pairs = zip(shingle_sets(one.tolist()), shingle_sets(other.tolist()))
+        counts = [(len(x) + len(y), len(np.intersect1d(x, y, assume_unique=True))) for x, y in pairs]
+        return pd.Series([shared >= min_similarity * (both - shared) for both, shared in counts], dtype=bool)
+
+    return near(one, other)
 
 
 def numbered_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -77,23 +113,24 @@ def line_groups(lines: DataFrame, min_similarity: float) -> tuple[DataFrame, Dat
     the hashes of lines, and one that joins components of the first."""
     signed = materialize(signatures(lines), "signatures")
     buckets = materialize(shared_buckets(signed, min_similarity), "buckets")
+    discard(signed)
     nearest = F.min(F.col("a").bitwiseXOR(F.col("bucket"))).bitwiseXOR(F.col("bucket"))
     centres = buckets.groupBy("bucket").agg(nearest.alias("b"))
-    stars = materialize(buckets.join(centres, "bucket").where(F.col("a") != F.col("b")), "candidates")
+    stars = materialize(buckets.join(centres, "bucket").where(F.col("a") != F.col("b")).select("bucket", "a", "b"), "candidates")
 
-    wanted = materialize(stars.select("a").unionByName(stars.select(F.col("b").alias("a"))).distinct(), "wanted")
-    sets = materialize(
+    wanted = materialize(buckets.select("a").distinct(), "wanted")
+    texts = materialize(
         lines.withColumn("a", F.xxhash64("line")).where(may_hold(hash_filter(wanted), F.col("a")))
-        .join(wanted, "a", "left_semi").groupBy("a").agg(F.first("line").alias("line"))
-        .select("a", shingles(F.col("line")).alias("shingles")), "shingles")
+        .join(wanted, "a", "left_semi").groupBy("a").agg(F.first("line").alias("line")), "texts")
     discard(wanted)
 
-    pairs = stars.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    labels = materialize(component_labels(verified(pairs, sets, min_similarity), "a", "b"), "labels")
-    return labels, component_labels(bridges(stars, labels, sets, signed, min_similarity), "group", "other")
+    sketches = buckets.select("a", *SKETCH).distinct()
+    pairs = likely_pairs(stars.select("a", "b").distinct(), sketches, min_similarity)
+    labels = materialize(component_labels(verified(pairs, texts, min_similarity), "a", "b"), "labels")
+    return labels, component_labels(bridges(stars, labels, texts, sketches, min_similarity), "group", "other")
 
 
-def bridges(stars: DataFrame, labels: DataFrame, sets: DataFrame, signed: DataFrame, min_similarity: float) -> DataFrame:
+def bridges(stars: DataFrame, labels: DataFrame, texts: DataFrame, sketches: DataFrame, min_similarity: float) -> DataFrame:
     """``group, other``: components that a pair of similar lines in one bucket
     connects.
 
@@ -103,7 +140,7 @@ def bridges(stars: DataFrame, labels: DataFrame, sets: DataFrame, signed: DataFr
     the sketches leave a partner.
     """
     group_of = lambda line, name: labels.select(F.col("node").alias(line), F.col("component").alias(name))
-    sketches = signed.select(F.col("hash").alias("a"), "size", *SKETCH)
+    sets = materialize(with_shingles(texts), "shingles")
     placed = materialize(
         stars.join(group_of("a", "group"), "a", "left").join(group_of("b", "main"), "b", "left")
         .select("bucket", "a", F.coalesce("group", "a").alias("group"), "b", F.coalesce("main", "b").alias("main")), "placed")
@@ -112,80 +149,137 @@ def bridges(stars: DataFrame, labels: DataFrame, sets: DataFrame, signed: DataFr
               .unionByName(placed.select("bucket", F.col("b").alias("a")).distinct())
               .join(apart.select("bucket").distinct(), "bucket", "left_semi").join(sketches, "a"))
 
-    near = similar(F.col("shingles"), F.col("others"), min_similarity)
+    near = similar(F.col("shingles"), F.col("others"), F.col("parity"), F.col("other_parity"), min_similarity)
     likely = materialize(with_partner(apart, inside, F.lit(True), min_similarity), "likely")
     # A component's lines are compared once, not in every bucket that they share.
     members = (with_partner(inside, likely, F.lit(True), min_similarity).select("bucket", "a")
                .join(likely.select("bucket", F.col("main").alias("component")).distinct(), "bucket").select("component", "a").distinct()
-               .join(sets, "a").select("component", F.col("shingles").alias("others")))
+               .join(sets, "a").select("component", F.col("shingles").alias("others"), F.col("parity").alias("other_parity")))
     to_main = (likely.select("a", "group", "main").distinct().join(sets, "a")
                .join(members, (F.col("main") == F.col("component")) & near, "left_semi").select("group", F.col("main").alias("other")))
 
     outside = materialize(with_partner(apart, apart, F.col("one.group") != F.col("other.group"), min_similarity)
                           .select("bucket", "a", "group").join(sets, "a"), "outside")
-    others = outside.select("bucket", F.col("group").alias("other"), F.col("shingles").alias("others"))
+    others = outside.select("bucket", F.col("group").alias("other"), F.col("shingles").alias("others"), F.col("parity").alias("other_parity"))
     among = outside.join(others, "bucket").where((F.col("group") < F.col("other")) & near).select("group", "other")
     return to_main.unionByName(among).distinct()
 
 
 def with_partner(rows: DataFrame, partners: DataFrame, cond: Column, min_similarity: float) -> DataFrame:
-    """The rows with a partner in their bucket that sizes and sketches allow.
-
-    Each bit in which two sketches differ stands for at least one shingle that
-    only one of the lines has, so no similar pair is ruled out.
-    """
+    """The rows with a partner in their bucket that the sketches allow."""
     one, other = (lambda name: F.col(f"one.{name}")), (lambda name: F.col(f"other.{name}"))
-    apart = sum((F.bit_count(one(s).bitwiseXOR(other(s))) for s in SKETCH), F.lit(0))
-    most = (1 - min_similarity) / (1 + min_similarity) * (one("size") + other("size")) + 1e-6
     return rows.alias("one").join(
         partners.alias("other"), (one("bucket") == other("bucket")) & (one("a") != other("a")) & cond
-        & (F.least(one("size"), other("size")) >= min_similarity * F.greatest(one("size"), other("size")))
-        & (apart <= most), "left_semi")
+        & may_be_similar([one(s) for s in SKETCH], [other(s) for s in SKETCH], min_similarity), "left_semi")
+
 
+def may_be_similar(one: list[Column], other: list[Column], min_similarity: float) -> Column:
+    """Whether two sketches differ in no more rows than those of similar lines.
+
+    A row differs with the probability of the lines' distance, less the one time
+    in 16 when 4 bits agree by chance.  The limit lies four standard deviations
+    above that, which rules out one of 10,000 pairs right at ``min_similarity``.
+    """
+    rows = BANDS * BAND_ROWS
+    differ = (1 - min_similarity) * 15 / 16
+    most = rows * differ + 4 * (rows * differ * (1 - differ)) ** 0.5
 
-def similar(one: Column, other: Column, min_similarity: float) -> Column:
-    """Whether two sets are similar enough; sizes too different rule it out at once."""
+    def differing(x: Column, y: Column) -> Column:
+        halves = x.bitwiseXOR(y).bitwiseOR(F.shiftrightunsigned(x.bitwiseXOR(y), 2))
+        return F.bit_count(halves.bitwiseOR(F.shiftrightunsigned(halves, 1)).bitwiseAND(F.lit(0x1111111111111111)))
+
+    return sum((differing(x, y) for x, y in zip(one, other)), F.lit(0)) <= most
+
+
+def likely_pairs(pairs: DataFrame, sketches: DataFrame, min_similarity: float) -> DataFrame:
+    """The pairs ``a, b`` whose sketches allow that they are similar."""
+    others = sketches.select(F.col("a").alias("b"), *[F.col(s).alias(f"other_{s}") for s in SKETCH])
+    return (pairs.join(sketches, "a").join(others, "b")
+            .where(may_be_similar([F.col(s) for s in SKETCH], [F.col(f"other_{s}") for s in SKETCH], min_similarity)).select("a", "b"))
+
+
+def similar(one: Column, other: Column, parity: Column, other_parity: Column, min_similarity: float) -> Column:
+    """Whether two sets are similar enough.
+
+    Sizes too different rule it out at once.  So do the parity bits: each one in
+    which they differ stands for at least one shingle that only one line has.
+    """
     shared = F.size(F.array_intersect(one, other))
+    both = F.size(one) + F.size(other)
+    apart = sum((F.bit_count(F.get(parity, F.lit(i)).bitwiseXOR(F.get(other_parity, F.lit(i)))) for i in range(8)), F.lit(0))
     return ((F.least(F.size(one), F.size(other)) >= min_similarity * F.greatest(F.size(one), F.size(other)))
-            & (shared >= min_similarity * (F.size(one) + F.size(other) - shared)))
+            & (apart <= (1 - min_similarity) / (1 + min_similarity) * both + 1e-6)
+            & (shared >= min_similarity * (both - shared)))
 
 
 def signatures(lines: DataFrame) -> DataFrame:
-    """``hash, size, sketch0, ..., bands``: each different line with the size
-    and sketch of its shingle set and one hash per band of its MinHash signature.
-    Each half of a 64-bit hash, seeded by its number, orders the shingles for one
-    row of the signature."""
-    shingle = F.col("shingle")
-    halves = lambda h: (h.bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned(h, 32))
-    lows = [F.min(half).alias(f"low{2 * i + k}") for i in range(BANDS * BAND_ROWS // 2)
-            for k, half in enumerate(halves(F.xxhash64(F.lit(i), shingle)))]
-    bands = [F.xxhash64(F.lit(b), *[f"low{b * BAND_ROWS + r}" for r in range(BAND_ROWS)]) for b in range(BANDS)]
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(shingle, 3).bitwiseAND(F.lit(63)))
-    sketch = [F.bit_xor(F.when(shingle.bitwiseAND(F.lit(7)) == i, bit).otherwise(F.lit(0).cast("long"))).alias(name)
-              for i, name in enumerate(SKETCH)]
-    return (lines.groupBy(F.xxhash64("line").alias("hash")).agg(F.first("line").alias("line"))
-            .select("hash", F.explode(shingles(F.col("line"))).alias("shingle"))
-            .groupBy("hash").agg(F.count("shingle").alias("size"), *sketch, *lows)
-            .select("hash", "size", *SKETCH, F.array(*bands).alias("bands")))
+    """``hash, bands``: each line with the bands of its MinHash signature.  A
+    line that occurs often may have several equal rows."""
+    def signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            batch = batch.drop_duplicates("hash")
+            yield pd.DataFrame({"hash": batch["hash"], "bands": list(line_bands(batch["line"].tolist()))})
+
+    return lines.select(F.xxhash64("line").alias("hash"), "line").mapInPandas(signed, "hash long, bands array<long>")
+
+
+def line_bands(lines: list[str]) -> np.ndarray:
+    """One row of ``BANDS`` 64-bit numbers per line."""
+    lines = [line.ljust(SHINGLE_CHARS, "\0") for line in lines]
+    ends = np.cumsum([len(line) for line in lines], dtype=np.int64)
+    lows = np.empty((len(lines), BANDS * BAND_ROWS), np.uint16)
+    start = 0
+    while start < len(lines):
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + CHUNK_CHARS, "right")))
+        hashes, firsts = shingle_hashes(lines[start:stop], ends[start:stop] - before)
+        for row, factor in enumerate(FACTORS):
+            lows[start:stop, row] = np.minimum.reduceat(hashes * factor, firsts) & np.uint32(0xFFFF)
+        start = stop
+    return lows.view(np.int64)
+
+
+def shingle_hashes(lines: list[str], ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all shingles of the lines in order, and where each line's begin."""
+    chars = np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32)
+    hashes = np.zeros(len(chars) - SHINGLE_CHARS + 1, np.uint32)
+    for i in range(SHINGLE_CHARS):
+        hashes = hashes * np.uint32(0x9E3779B1) + chars[i:i + len(hashes)]
+    for shift, factor in ((15, 0x85EBCA6B), (13, 0xC2B2AE35)):
+        hashes = (hashes ^ (hashes >> np.uint32(shift))) * np.uint32(factor)
+    hashes ^= hashes >> np.uint32(16)
+    inside = np.ones(len(chars), bool)
+    for i in range(1, SHINGLE_CHARS):
+        inside[ends - i] = False
+    firsts = np.concatenate([[0], ends[:-1] - (SHINGLE_CHARS - 1) * np.arange(1, len(ends))])
+    return hashes[inside[:len(hashes)]], firsts
+
+
+def sketch(bands: Column) -> list[Column]:
+    """The words of ``SKETCH``: four bands each, with 4 bits of every row."""
+    bits = lambda b: F.call_function("shiftleft", F.get(bands, F.lit(b)).bitwiseAND(F.lit(0x000F000F000F000F)), F.lit(b % 4 * 4))
+    return [reduce(Column.bitwiseOR, [bits(b) for b in range(4 * i, min(4 * i + 4, BANDS))]).alias(name) for i, name in enumerate(SKETCH)]
 
 
 def shared_buckets(signed: DataFrame, min_similarity: float) -> DataFrame:
-    """``bucket, a``: the lines of each bucket that may have a similar line in it.
+    """``bucket, a, sketch0, ...``: the lines of each bucket that may have a
+    similar line in it.
 
     Buckets with a single line are dropped before any sketch is shuffled.
     """
-    entries = signed.select(F.explode("bands").alias("bucket"), F.col("hash").alias("a")).repartition("bucket")
+    entries = (signed.select(F.posexplode("bands").alias("band", "rows"), F.col("hash").alias("a"))
+               .select(F.xxhash64("band", "rows").alias("bucket"), "a").repartition("bucket"))
     several = entries.groupBy("bucket").agg(F.min("a").alias("low"), F.max("a").alias("high")).where(F.col("low") != F.col("high"))
-    rows = materialize(entries.join(several.select("bucket"), "bucket"), "shared").join(
-        signed.select(F.col("hash").alias("a"), "size", *SKETCH), "a")
-    return with_partner(rows, rows, F.lit(True), min_similarity).select("bucket", "a")
+    shared = materialize(entries.join(several.select("bucket"), "bucket").distinct(), "shared")
+    rows = shared.join(signed.select(F.col("hash").alias("a"), *sketch(F.col("bands"))).distinct(), "a")
+    return with_partner(rows, rows, F.lit(True), min_similarity)
 
 
-def verified(pairs: DataFrame, sets: DataFrame, min_similarity: float) -> DataFrame:
+def verified(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
     """The pairs ``a, b`` whose shingle sets are similar enough."""
-    other = sets.select(F.col("a").alias("b"), F.col("shingles").alias("others"))
-    return (pairs.join(sets, "a").join(other, "b")
-            .where(similar(F.col("shingles"), F.col("others"), min_similarity)).select("a", "b"))
+    other = texts.select(F.col("a").alias("b"), F.col("line").alias("other"))
+    return (pairs.join(texts, "a").join(other, "b")
+            .where(similar_texts(F.col("line"), F.col("other"), min_similarity)).select("a", "b"))
 
 
 def drop_duplicate_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:

@@ -68,6 +68,15 @@ def test_short_lines_at_the_threshold_share_a_band(spark):
     assert found >= 0.997 * 3000
 
 
+def test_unlike_lines_of_one_language_seldom_share_a_bucket(spark):
+    rng = random.Random(7)
+    syllables = ["".join(rng.choice("abcdefghijk") for _ in range(3)) for _ in range(24)]
+    rows = [(" ".join(rng.choice(syllables) for _ in range(100)),) for _ in range(60)]  # made-up lines
+    bands = lines.signatures(spark.createDataFrame(rows, "line string")).select("hash", F.posexplode("bands"))
+    sizes = [r["count"] for r in bands.groupBy("pos", "col").count().collect()]
+    assert sum(n for n in sizes if n > 1) < 0.25 * sum(sizes)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert lines.drop_duplicate_lines(docs).collect() == []
