@@ -43,10 +43,10 @@ def tokenization(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
     """Each document's token ids, by the vocabulary in the folder TOKENIZER_DIR,
     and whether decoding them gives the text back."""
     vocabulary = bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    coded = docs.withColumn("token_ids", bpe.encoded(F.col("text"), vocabulary))
-    same = bpe.decoded(F.col("token_ids"), vocabulary) == F.coalesce("text", F.lit(""))
-    return coded.select("doc_id", "lang", "source", F.floor(F.octet_length("token_ids") / 4).alias("n_tokens"), "token_ids",
-                        same.alias("round_trip"))
+    coded = docs.withColumn("coded", bpe.round_trip(F.col("text"), vocabulary))
+    same = F.col("coded.decoded") == F.coalesce("text", F.lit(""))
+    return coded.select("doc_id", "lang", "source", F.floor(F.octet_length("coded.ids") / 4).alias("n_tokens"),
+                        F.col("coded.ids").alias("token_ids"), same.alias("round_trip"))
 
 
 STAGES = [

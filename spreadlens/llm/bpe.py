@@ -78,7 +78,7 @@ class Transducer:
 
     def step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
         """Build the transition of ``state`` on ``byte``."""
-        branches, closed = [], None
+        arc, branches, closed = state << 8 | byte, [], None
         for tokens, before, node in self.branches[state]:
             node = self.children.get(node << 8 | byte)
             if node:
@@ -90,10 +90,11 @@ class Transducer:
         emitted = branches[0][0] and commonprefix([tokens for tokens, _, _ in branches])
         if emitted:
             branches = [(tokens[len(emitted):], before, node) for tokens, before, node in branches]
-        reached = self.states.setdefault(tuple(branches), len(self.branches))
+        state = tuple(branches)
+        reached = self.states.setdefault(state, len(self.branches))
         if reached == len(self.branches):
-            self.branches.append(tuple(branches))
-        self.next[state << 8 | byte] = found = (reached, emitted)
+            self.branches.append(state)
+        self.next[arc] = found = (reached, emitted)
         return found
 
     def adjacent(self, before: int, token: int) -> bool:
