@@ -204,3 +204,15 @@ def test_sketches_count_empty_strings(spark):
     for values in (["", "a"], ["", None], [None], []):
         df = spark.createDataFrame([(v,) for v in values], "v string")
         assert df.agg(voc.sketch_estimate(F.col("v"))).first()[0] == len({v for v in values if v is not None})
+
+
+def test_large_community_is_written_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(com, "USERS_PER_PART", 100)
+    crowd = [f"u{i:02}" for i in range(40)]
+    small = [([f"m{i}"], crowd[i:i + 6], "information") for i in range(30)]
+    hashtags = communities_table(spark, "hashtag", [(["big", "wide"], crowd, "information"), (["few"], crowd[:5], "information")])
+    found = com.overlap_pair_rows(hashtags, communities_table(spark, "mention", small)).collect()
+    want = [(["big", "wide"], crowd, labels, users, "information", 6) for labels, users, _ in small]
+    want.append((["few"], crowd[:5], ["m0"], crowd[:6], "information", 5))
+    want.append((["few"], crowd[:5], ["m1"], crowd[1:7], "information", 4))
+    assert sorted(map(tuple, found)) == sorted(want)
