@@ -24,6 +24,8 @@ from spreadlens.sources.workspace import discard, materialize
 DAMPING = 0.85
 #: Steps per round: they run as one job, and only the last one's result is saved.
 STEPS = 4
+#: Edges of one node that are stored in one row.
+ROW_TARGETS = 1000
 
 
 def mention_influence(tweets: DataFrame, *, tolerance: float = 2e-4) -> DataFrame:
@@ -35,29 +37,40 @@ def mention_influence(tweets: DataFrame, *, tolerance: float = 2e-4) -> DataFram
     solution.
     """
     pairs = materialize(mention_uses(tweets).select("user", MENTION).distinct(), "mentions")
-    edges = pairs.where(F.col("user") != F.col(MENTION))
-    out = edges.groupBy("user").agg((DAMPING / F.count(F.lit(1))).alias("share"))
-    weighted = materialize(edges.join(out, "user").select("user", MENTION, "share"), "edges")
-    scores = influence_scores(weighted, tolerance)
-    nodes = pairs.select("user").unionByName(pairs.select(F.col(MENTION).alias("user"))).distinct()
-    mentioned = edges.groupBy(F.col(MENTION).alias("user")).agg(F.count(F.lit(1)).alias("mentioned_by"))
+    names = pairs.select("user").unionByName(pairs.select(F.col(MENTION).alias("user"))).distinct()
+    nodes = materialize(names.select("user", F.monotonically_increasing_id().alias("node")), "nodes")
+    edges = materialize(
+        pairs.where(F.col("user") != F.col(MENTION)).join(nodes.withColumnRenamed("node", "source"), "user")
+        .join(nodes.select(F.col("user").alias(MENTION), F.col("node").alias("target")), MENTION).select("source", "target"), "edges")
+    mentioned = edges.groupBy(F.col("target").alias("node")).agg(F.count(F.lit(1)).alias("mentioned_by"))
+    scores = influence_scores(materialize(_links(edges), "links"), tolerance)
     ranked = materialize(
-        nodes.join(mentioned, "user", "left").join(scores, "user", "left")
+        nodes.join(mentioned, "node", "left").join(scores, "node", "left")
         .select("user", F.coalesce("mentioned_by", F.lit(0)).cast("long").alias("mentioned_by"), _score().alias("score")), "scores")
     return ranked.select("user", "mentioned_by", (F.col("score") / ranked.agg(F.sum("score")).scalar()).alias("rank"))
 
 
-def influence_scores(edges: DataFrame, tolerance: float) -> DataFrame:
-    """``user, score`` for every mentioned account, up to a common factor; all
-    others have score 1.  ``share`` is what an edge passes on of its source's score."""
-    scores = edges.select(F.col(MENTION).alias("user"), F.lit(1.0).alias("score"), F.lit(None).cast("double").alias("gain")).distinct()
+def _links(edges: DataFrame) -> DataFrame:
+    """``source, share, targets``: the edges of a node side by side, in rows of
+    about :data:`ROW_TARGETS`, as every step sends them to the node's score.
+    ``share`` is what each edge passes on of that score."""
+    out = edges.groupBy("source").agg(F.count(F.lit(1)).alias("out"))
+    return (edges.join(out, "source").groupBy("source", "out", F.pmod(F.xxhash64("target"), F.ceil(F.col("out") / ROW_TARGETS)))
+            .agg(F.collect_list("target").alias("targets")).select("source", (DAMPING / F.col("out")).alias("share"), "targets"))
+
+
+def influence_scores(links: DataFrame, tolerance: float) -> DataFrame:
+    """``node, score`` for every mentioned account, up to a common factor; all
+    others have score 1."""
+    scores = links.select(F.explode("targets").alias("node")).distinct().select(
+        "node", F.lit(1.0).alias("score"), F.lit(None).cast("double").alias("gain"))
     while True:
         reached = scores
         for _ in range(STEPS):
-            reached = _step(edges, reached)
-        before = scores.select("user", F.col("score").alias("old"), F.col("gain").alias("old_gain"))
-        updated = materialize(reached.join(before, "user").select(
-            "user", "score", F.greatest(F.col("score") - F.col("old"), F.lit(0.0)).alias("gain"), "old_gain"), "influence")
+            reached = _step(links, reached)
+        before = scores.select("node", F.col("score").alias("old"), F.col("gain").alias("old_gain"))
+        updated = materialize(reached.join(before, "node").select(
+            "node", "score", F.greatest(F.col("score") - F.col("old"), F.lit(0.0)).alias("gain"), "old_gain"), "influence")
         open_gain = F.col("gain") > tolerance / 100 * F.col("score")
         growth, gain = updated.agg(F.max(F.when(open_gain, F.coalesce(F.col("gain") / F.col("old_gain"), F.lit(1.0)))),
                                    F.max(F.col("gain") / F.col("score"))).first()
@@ -65,7 +78,7 @@ def influence_scores(edges: DataFrame, tolerance: float) -> DataFrame:
         scores = updated.drop("old_gain")
         scores.scratch = updated.scratch
         if growth is None or growth < 1 and gain * growth / (1 - growth) <= tolerance / 2:
-            return scores.select("user", "score")
+            return scores.select("node", "score")
 
 
 def _score() -> Column:
@@ -73,9 +86,11 @@ def _score() -> Column:
     return F.coalesce("score", F.lit(1.0))
 
 
-def _step(edges: DataFrame, scores: DataFrame) -> DataFrame:
-    return (edges.join(scores.select("user", "score"), "user", "left").groupBy(F.col(MENTION).alias("user"))
-            .agg((1 + F.sum(F.col("share") * _score())).alias("score")))
+def _step(links: DataFrame, scores: DataFrame) -> DataFrame:
+    passed_on = F.col("share") * _score()
+    return (links.join(scores.select(F.col("node").alias("source"), "score"), "source", "left")
+            .select(passed_on.alias("part"), F.explode("targets").alias("node"))
+            .groupBy("node").agg((1 + F.sum("part")).alias("score")))
 
 
 def cross_side_mentions(tweets: DataFrame, signs: DataFrame) -> DataFrame:

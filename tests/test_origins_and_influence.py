@@ -97,3 +97,11 @@ def test_copies_differ_only_in_what_is_not_their_own_text(spark):
             post(user="a", text="café", post_date=None, id_tweet=11), post(user="b", text="CAFÉ", post_date=None, id_tweet=12)]
     got = {r[0]: tuple(r)[1:] for r in origins.copied_messages(frame(spark, rows)).collect()}
     assert got == {"vote now": (3, 3, day(1), ["b", "c"]), "café": (2, 2, None, [])}
+
+
+def test_edges_of_a_busy_account_are_spread_over_rows(spark, monkeypatch):
+    monkeypatch.setattr(mentions, "ROW_TARGETS", 5)
+    edges = spark.range(40).selectExpr("0L AS source", "id + 1 AS target")
+    links = mentions._links(edges).collect()
+    assert len(links) > 1 and {r["share"] for r in links} == {mentions.DAMPING / 40}
+    assert sorted(t for r in links for t in r["targets"]) == list(range(1, 41))
