@@ -25,8 +25,9 @@ SLACK = 1e-6
 
 
 def entity_weights(profiles: DataFrame) -> DataFrame:
-    """``user, kind, entity, weight, used_by``: unit vectors, all listed
-    entities included; an account with only zero weights has no rows.
+    """``user, kind, entity, weight, used_by, entities``: unit vectors, all
+    listed entities included, and how many those are; an account with only
+    zero weights has no rows.
 
     A hashtag and a mention spelled alike are two entities.
     """
@@ -37,9 +38,26 @@ def entity_weights(profiles: DataFrame) -> DataFrame:
     used = listed.groupBy("kind", "entity").agg(F.count(F.lit(1)).alias("used_by"))
     accounts = profiles.agg(F.count(F.lit(1))).scalar()
     weight = F.col("share") * F.log(accounts / F.col("used_by"))
-    norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy("user")))
-    return (listed.join(used, ["kind", "entity"]).withColumn("raw", weight).withColumn("norm", norm).where(F.col("norm") > 0)
-            .select("user", "kind", "entity", (F.col("raw") / F.col("norm")).alias("weight"), "used_by"))
+    account = Window.partitionBy("user")
+    norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(account))
+    return (listed.join(used, ["kind", "entity"]).withColumn("raw", weight)
+            .withColumns({"norm": norm, "entities": F.count(F.lit(1)).over(account)}).where(F.col("norm") > 0)
+            .select("user", "kind", "entity", (F.col("raw") / F.col("norm")).alias("weight"), "used_by", "entities"))
+
+
+def probing_entities(weights: DataFrame, min_similarity: float) -> DataFrame:
+    """The rows of ``weights`` whose entities an account probes with, and
+    ``rest``, the length of what its vector has besides them.
+
+    The sums run from the most common entity to the rarest, so each adds one
+    term to the one before; an account may list very many entities.
+    """
+    so_far = (Window.partitionBy("user").orderBy(F.desc("used_by"), F.desc("kind"), F.desc("entity"))
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    square = F.col("weight") * F.col("weight")
+    probing = weights.withColumn("so_far", F.sum(square).over(so_far)).where(F.col("so_far") >= min_similarity ** 2 - SLACK)
+    rest = F.min(F.col("so_far") - square).over(Window.partitionBy("user"))
+    return probing.withColumn("rest", F.sqrt(F.greatest(F.lit(0.0), rest))).drop("so_far")
 
 
 def coordinated_accounts(profiles: DataFrame, *, min_similarity: float = 0.8) -> DataFrame:
@@ -51,22 +69,23 @@ def coordinated_accounts(profiles: DataFrame, *, min_similarity: float = 0.8) ->
     """
     entity = ["kind", "entity"]
     weights = materialize(entity_weights(materialize(profiles, "profiles")), "weights")
-    onwards = (Window.partitionBy("user").orderBy("used_by", *entity).rowsBetween(Window.currentRow, Window.unboundedFollowing))
-    ranked = weights.withColumn("onwards", F.sum(F.col("weight") * F.col("weight")).over(onwards))
-    probing = F.col("onwards") >= min_similarity ** 2 - SLACK
-    probes = materialize(ranked.where(probing).withColumn(
-        "rest", F.sqrt(F.greatest(F.lit(0.0), F.min(F.col("onwards") - F.col("weight") * F.col("weight")).over(Window.partitionBy("user"))))), "probes")
+    probes = materialize(probing_entities(weights, min_similarity), "probes")
 
-    def side(table: DataFrame, name: str) -> DataFrame:
-        return table.select(*entity, *[F.col(c).alias(f"{c}_{name}") for c in table.columns if c in ("user", "weight", "rest")])
+    def side(table: DataFrame, name: str, *columns: str) -> DataFrame:
+        return table.select(*entity, *[F.col(c).alias(f"{c}_{name}") for c in ("user", "weight", *columns)])
 
     product = F.sum(F.col("weight_a") * F.col("weight_b"))
     # What the probes leave open is at most the longer rest.
-    pairs = (side(probes, "a").join(side(probes, "b"), entity).where(F.col("user_a") < F.col("user_b"))
-             .groupBy("user_a", "user_b").agg(product.alias("found"), F.max(F.greatest("rest_a", "rest_b")).alias("rest"))
-             .where(F.col("found") + F.col("rest") >= min_similarity - SLACK).select("user_a", "user_b"))
-    return (materialize(pairs, "pairs").join(side(weights, "a"), "user_a").join(side(weights, "b"), ["user_b", *entity])
-            .groupBy("user_a", "user_b").agg(product.alias("similarity"), F.count(F.lit(1)).alias("shared"))
+    likely = (side(probes, "a", "rest", "entities").join(side(probes, "b", "rest", "entities"), entity).where(F.col("user_a") < F.col("user_b"))
+              .groupBy("user_a", "entities_a", "user_b", "entities_b").agg(product.alias("found"), F.max(F.greatest("rest_a", "rest_b")).alias("rest"))
+              .where(F.col("found") + F.col("rest") >= min_similarity - SLACK))
+    # The account with fewer entities looks its own up in the other's list, which may be very long.
+    swap = F.col("entities_a") > F.col("entities_b")
+    pairs = materialize(likely.select(F.when(swap, F.col("user_b")).otherwise(F.col("user_a")).alias("user_a"),
+                                      F.when(swap, F.col("user_a")).otherwise(F.col("user_b")).alias("user_b")), "pairs")
+    return (pairs.join(side(weights, "a"), "user_a").join(side(weights, "b"), ["user_b", *entity])
+            .groupBy(F.least("user_a", "user_b").alias("user_a"), F.greatest("user_a", "user_b").alias("user_b"))
+            .agg(product.alias("similarity"), F.count(F.lit(1)).alias("shared"))
             .where(F.col("similarity") >= min_similarity))
 
 

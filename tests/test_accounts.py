@@ -3,8 +3,10 @@
 import datetime
 import math
 import random
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from builders import frame, post
 from conftest import duck, rows_of, sf_dir, sql_rows
@@ -61,6 +63,16 @@ def test_coordination_over_random_profiles(spark):
     assert {(r["user_a"], r["user_b"]): r["shared"] for r in found} == want and len(found) == len(want) > 50
 
 
+def test_an_account_with_very_many_entities_is_summed_in_one_pass(spark):
+    n = 200_000
+    weights = spark.range(n).select(F.lit("busy").alias("user"), F.lit("hashtag").alias("kind"), F.col("id").cast("string").alias("entity"),
+                                    F.lit(n ** -0.5).alias("weight"), F.col("id").alias("used_by"), F.lit(n).alias("entities"))
+    start = time.monotonic()
+    count, rarest, rest = coordination.probing_entities(weights, 0.8).agg(F.count("*"), F.min("used_by"), F.max("rest")).first()
+    assert time.monotonic() - start < 30
+    assert rarest == 0 and count == pytest.approx(0.36 * n, abs=2) and rest == pytest.approx(0.8, abs=1e-4)
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_overview_agrees_with_every_analysis(spark, scale):
     got = jobs.account_overview(spark, sf_dir(scale)).cache()
