@@ -1,8 +1,8 @@
 """Saving, resuming, streaming restarts and the classifier's held-out quality."""
 
 import os
-import threading
 import tempfile
+import threading
 
 import pytest
 from pyspark.errors import AnalysisException
