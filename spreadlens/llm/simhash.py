@@ -87,8 +87,11 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
 
 
 def linked_fingerprints(nodes: DataFrame, max_bits: int, segments: int) -> DataFrame:
-    """Edges ``a, b`` between fingerprints at most ``max_bits`` apart that
-    connect all that are connected, from a table of distinct ``fp``."""
+    """Edges ``a, b`` that connect all fingerprints connected by steps of at most
+    ``max_bits``, from a table of distinct ``fp``.
+
+    Each fingerprint has one edge to the smallest of its group, and groups with
+    linked members have one between them."""
     table = nodes.select("fp", F.inline(segment_values("fp", segments)))
     probes = nodes.select("fp", F.inline(segment_balls("fp", segments, max_bits // segments)))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
@@ -97,14 +100,16 @@ def linked_fingerprints(nodes: DataFrame, max_bits: int, segments: int) -> DataF
     stars = materialize(probes.withColumnRenamed("fp", "a").join(smallest, ["segment", "value"])
                         .where(near & (F.col("a") != F.col("b"))).select("a", "b").distinct(), "links")
     labels = component_labels(stars, "a", "b").withColumnRenamed("node", "fp")
+    placed = materialize(nodes.join(labels, "fp", "left").select("fp", F.coalesce("component", "fp").alias("group")), "groups")
 
-    def labelled(entries: DataFrame, name: str) -> DataFrame:
-        return (entries.join(labels, "fp", "left")
-                .select("segment", "value", F.col("fp").alias(name), F.coalesce("component", "fp").alias(f"{name}_group")))
+    def entries(values: Column, name: str) -> DataFrame:
+        return placed.select(F.col("fp").alias(name), F.col("group").alias(f"{name}_group"), F.inline(values))
 
-    across = (labelled(probes, "a").join(labelled(table, "b"), ["segment", "value"])
-              .where(near & (F.col("a_group") != F.col("b_group"))).select("a", "b").distinct())
-    return stars.unionByName(across)
+    across = (entries(segment_balls("fp", segments, max_bits // segments), "a")
+              .join(entries(segment_values("fp", segments), "b"), ["segment", "value"])
+              .where(near & (F.col("a_group") < F.col("b_group")))
+              .select(F.col("a_group").alias("a"), F.col("b_group").alias("b")).distinct())
+    return labels.where(F.col("fp") != F.col("component")).toDF("a", "b").unionByName(across)
 
 
 def segment_values(fp: str, segments: int) -> Column:

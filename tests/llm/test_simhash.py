@@ -56,3 +56,11 @@ def test_every_link_within_the_distance_is_connected(spark):
     labels = {r["node"]: r["component"]
               for r in sh.component_labels(sh.linked_fingerprints(nodes, 3, 2), "a", "b").collect()}
     assert set(labels) == points and set(labels.values()) == {min(points)}
+
+
+def test_linked_groups_have_one_edge(spark):
+    rng = random.Random(6)
+    base = rng.getrandbits(63)
+    points = {base ^ sum(1 << b for b in rng.sample(range(30), 2)) for _ in range(600)}
+    edges = sh.linked_fingerprints(spark.createDataFrame([(p,) for p in points], "fp long"), 3, 2).collect()
+    assert len({frozenset(e) for e in edges}) == len(edges)
