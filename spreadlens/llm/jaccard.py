@@ -194,8 +194,10 @@ def similar_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
 
 
 def linked_sets(entries: DataFrame, nodes: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
-    """Edges ``a, b`` between similar sets that connect all that are connected.
-    ``nodes`` has the size and sketch of each set, and ``sets_of`` makes the
+    """Edges ``a, b`` that connect all sets connected by similar ones.
+
+    Each set has one edge to the smallest of its group, and groups with similar
+    members have one between them.  ``nodes`` has the size and sketch of each set, and ``sets_of`` makes the
     shingles of some of them."""
     profiles = nodes.select("node", "size", *SKETCH)
     shared = entries.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("last")).where(F.col("b") != F.col("last"))
@@ -210,12 +212,15 @@ def linked_sets(entries: DataFrame, nodes: DataFrame, sets_of: Callable[[DataFra
     open_keys = materialize(placed.join(several, "key").select("key", "band", "node", "group", (F.col("groups") > COMMON_GROUPS).alias("common")), "open")
     discard(held)
 
-    candidates = across(open_keys.where(~F.col("common")).select("key", "node", "group"), profiles, may_be_similar(percent))
+    lookups = open_keys.where(~F.col("common")).groupBy("node", "group").agg(F.collect_list(F.struct("key")).alias("lookups"))
+    candidates = across(lookups, profiles, may_be_similar(percent))
     crowded = materialize(open_keys.where("common").groupBy("node", "group", "band").agg(F.collect_set("key").alias("common")), "common")
     if not crowded.isEmpty():
         found = materialize(neighbourhoods(crowded, sets_of, percent), "neighbourhoods")
         candidates = candidates.unionByName(across(found, profiles, may_be_similar(percent) & (F.col("a_looks") | F.col("b_looks"))))
-    return stars.unionByName(verified(candidates.distinct(), sets_of, percent))
+    links = verified(candidates.distinct(), sets_of, percent)
+    return groups.where(F.col("node") != F.col("component")).toDF("a", "b").unionByName(
+        links.select(F.col("a_group").alias("a"), F.col("b_group").alias("b")).distinct())
 
 
 def side(table: DataFrame, name: str, *keep: str) -> DataFrame:
@@ -232,13 +237,17 @@ def may_be_similar(percent: int) -> Column:
 
 
 def across(entries: DataFrame, profiles: DataFrame, cond: Column) -> DataFrame:
-    """``a, b``: sets of different groups that share a key."""
-    full = entries.join(profiles, "node")
-    return side(full, "a", "key").join(side(full, "b", "key"), "key").where((F.col("a_group") < F.col("b_group")) & cond).select("a", "b")
+    """``a, b, a_group, b_group``: sets of different groups that share a key.
+    ``entries`` has the ``lookups`` of a set in one row, so that its profile is
+    fetched once and not for every key."""
+    full = entries.join(profiles, "node").select("node", "group", *profiles.columns[1:], F.inline("lookups"))
+    return (side(full, "a", "key").join(side(full, "b", "key"), "key")
+            .where((F.col("a_group") < F.col("b_group")) & cond).select("a", "b", "a_group", "b_group"))
 
 
 def neighbourhoods(crowded: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
-    """``key, node, group, looks`` of sets with more common segments than spares.
+    """``node, group, lookups`` of sets with more common segments than spares;
+    a lookup is a ``key`` and whether the set ``looks`` it up.
 
     Each can be found by all its segments, whole or less one shingle, and
     looks up those it needs: with ``n`` segments that are not common, as many
@@ -246,6 +255,7 @@ def neighbourhoods(crowded: DataFrame, sets_of: Callable[[DataFrame], DataFrame]
     """
     def keyed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            found = []
             for node, group, band, common, shingles in zip(*[batch[c] for c in ("node", "group", "band", "common", "shingles")]):
                 allowed, spare = scheme_of(band, percent)
                 shingles = np.asarray(shingles, dtype=np.int64).view(np.uint64)
@@ -261,11 +271,12 @@ def neighbourhoods(crowded: DataFrame, sets_of: Callable[[DataFrame], DataFrame]
                 if needed > len(others):
                     looks[:] = True
                 less_one = keys_of(sums[places] - shingles, places, band)
-                yield pd.DataFrame({"key": np.concatenate([whole, less_one]), "node": node, "group": group,
-                                    "looks": np.concatenate([looks, looks[places]])})
+                found.append((node, group, np.concatenate([whole, less_one]), np.concatenate([looks, looks[places]])))
+            yield pd.DataFrame(found, columns=["node", "group", "key", "looks"])
 
     rows = crowded.join(sets_of(crowded.select("node").distinct()), "node")
-    return rows.mapInPandas(keyed, "key long, node long, group long, looks boolean")
+    return (rows.mapInPandas(keyed, "node long, group long, key array<long>, looks array<boolean>")
+            .select("node", "group", F.arrays_zip("key", "looks").alias("lookups")))
 
 
 def shingles_of(texts: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
@@ -284,10 +295,10 @@ def shingles_of(texts: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
 
 
 def verified(pairs: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose sets are similar enough."""
+    """The pairs ``a, b`` whose sets are similar enough, with all their columns."""
     pairs = materialize(pairs, "candidates")
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     sets = materialize(sets_of(nodes), "shingles")
     both = F.size(F.array_intersect("a_shingles", "b_shingles"))
     either = F.size("a_shingles") + F.size("b_shingles") - both
-    return pairs.join(side(sets, "a"), "a").join(side(sets, "b"), "b").where(100 * both >= percent * either).select("a", "b")
+    return pairs.join(side(sets, "a"), "a").join(side(sets, "b"), "b").where(100 * both >= percent * either).select(*pairs.columns)

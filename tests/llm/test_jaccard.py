@@ -62,3 +62,25 @@ def test_repeated_rows_and_empty_tables(spark):
     df = spark.createDataFrame([(5, "a b c d"), (5, "a b c d"), (2, "a b c d"), (7, None), (7, None)], "doc_id long, text string")
     assert sorted(map(tuple, jaccard.similar_documents(df).collect())) == [(2, 2, 2), (5, 2, 2), (5, 2, 2), (7, 0, 7), (7, 0, 7)]
     assert jaccard.similar_documents(df.limit(0)).collect() == []
+
+
+def test_a_large_group_of_near_copies_has_few_edges(spark, monkeypatch):
+    rng = random.Random(9)
+    base = [f"w{i}" for i in range(300)]
+    texts = []
+    for _ in range(300):  # made-up copies on both sides of the threshold
+        copy = list(base)
+        for place in rng.sample(range(3, 297), rng.choice([2, 3, 3])):
+            copy[place] = f"x{rng.random()}"
+        texts.append(" ".join(copy))
+    edges = []
+
+    def counted(table, *names, find=jaccard.component_labels):
+        edges.append(table.count())
+        return find(table, *names)
+
+    monkeypatch.setattr(jaccard, "component_labels", counted)
+    rows = list(enumerate(texts))
+    got = jaccard.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(tuple(r) for r in got) == direct_components(rows)
+    assert edges[-1] < 1.1 * len(texts)
